@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake import session, settings
 from ledgerlake.operators import dimensions, fact, fx_rates, marts, privacy, silver
@@ -81,3 +82,8 @@ class Models:
     @cached_property
     def suspicious_report(self) -> DataFrame:
         return marts.rpt_suspicious_transactions(self.fact, self.customer_map)
+
+    def date_bounds(self):
+        """First and last calendar day (silver event dates), fetched as two scalars."""
+        row = self.silver.agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi")).first()
+        return row["lo"], row["hi"]
