@@ -4,7 +4,8 @@ import pytest
 from support import assert_same_rows, data_dir
 
 from ledgerlake.operators import audit_sql, profiling_sql, quality_sql, reports_sql
-from ledgerlake.plans import checks, dashboards, profiles
+from ledgerlake.plans import checks, dashboards, landing, profiles
+from ledgerlake.sources import landing_sql
 
 CASES = [
     (checks.check_silver_not_null, quality_sql.CHECK_SILVER_NOT_NULL_SQL, False),
@@ -60,3 +61,17 @@ CASES = [
 def test_query_matches_reference_sql(spark, scale, job, sql, ordered):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), folder, sql, ordered=ordered)
+
+
+LANDING_CASES = [
+    (landing.load_manifest, landing_sql.LOAD_MANIFEST_SQL),
+    (landing.fx_high_watermark, landing_sql.FX_HIGH_WATERMARK_SQL),
+    (landing.sample_extract, landing_sql.SAMPLE_EXTRACT_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", LANDING_CASES, ids=[c[0].__name__ for c in LANDING_CASES])
+def test_landing_query_matches_reference_sql(spark, scale, job, sql):
+    folder = data_dir(scale)
+    assert_same_rows(job(spark, folder), folder, sql)
