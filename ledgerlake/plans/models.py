@@ -25,19 +25,24 @@ class Models:
         folder: str,
         salt: str | None = None,
         anchor: str = settings.TIME_ANCHOR,
+        raw: DataFrame | None = None,
+        bronze_fx: DataFrame | None = None,
     ):
+        """`raw` and `bronze_fx` replace the landed tables of `folder` when given (e.g. a lake's bronze)."""
         self.spark = session.prepare(spark)
         self.folder = folder
         self.salt = salt if salt is not None else session.pii_salt(spark)
         self.anchor = anchor
+        self._raw = raw
+        self._bronze_fx = bronze_fx
 
     @cached_property
     def raw(self) -> DataFrame:
-        return tables.txn_raw(self.spark, self.folder)
+        return self._raw if self._raw is not None else tables.txn_raw(self.spark, self.folder)
 
     @cached_property
     def bronze_fx(self) -> DataFrame:
-        return tables.fx_bronze(self.spark, self.folder)
+        return self._bronze_fx if self._bronze_fx is not None else tables.fx_bronze(self.spark, self.folder)
 
     @cached_property
     def seed(self) -> DataFrame:
