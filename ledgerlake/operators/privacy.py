@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ def unmask_ids(rows: DataFrame, cmap: DataFrame) -> DataFrame:
     much smaller matched part is joined back.  An unmatched receiver falls
     back to its key, which is how merchants stay readable.
     """
+    # The rows are read three times (keys, size check, join); keep them once.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     needed = (
         rows.select(F.col("sender_key").alias("customer_key"))
         .unionByName(rows.select(F.col("receiver_key").alias("customer_key")))
@@ -40,7 +43,7 @@ def unmask_ids(rows: DataFrame, cmap: DataFrame) -> DataFrame:
         .distinct()
     )
     matched = cmap.join(bounded_broadcast(needed), "customer_key", "left_semi")
-    matched = bounded_broadcast(matched)
+    matched = bounded_broadcast(matched.persist(StorageLevel.MEMORY_AND_DISK))
     senders = matched.select(
         F.col("customer_key").alias("sender_key"), F.col("customer_id").alias("sender_customer_id")
     )

@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import bounded_broadcast
-
 
 def rank_within_groups(
     df: DataFrame,
@@ -48,7 +46,9 @@ def rank_within_groups(
     )
     earlier = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    stats = bounded_broadcast(
+    # Range partitions hold contiguous key ranges, so this table has at most
+    # (partitions + groups - 1) rows whatever the data volume: safe to broadcast.
+    stats = F.broadcast(
         stats.select(F.col("_part").alias("_sp"), F.col(group_col).alias("_sg"), "_first", "_offset")
     )
     joined = tagged.join(
