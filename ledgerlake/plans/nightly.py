@@ -54,7 +54,7 @@ def _builders(m: Models, t: dict[str, DataFrame]) -> dict[str, Callable[[], Data
     }
 
 
-def _checks(t: dict[str, DataFrame]) -> list[tuple[str, tuple[str, ...], str, Callable[[], DataFrame]]]:
+def _data_checks(t: dict[str, DataFrame]) -> list[tuple[str, tuple[str, ...], str, Callable[[], DataFrame]]]:
     """(name, tables it needs, severity, violations)."""
     return [
         ("not_null_transactions", ("transactions",), "error", lambda: quality.check_silver_not_null(t["transactions"])),
@@ -108,7 +108,7 @@ def transform_and_test(
         except Exception as exc:  # a failed build skips its dependents and is reported, not raised
             failed.add(name)
             results.append((uid, "error", None, f"{type(exc).__name__}: {exc}"[:2000], time.perf_counter() - t0))
-    for name, needs, severity, violations in _checks(stored):
+    for name, needs, severity, violations in _data_checks(stored):
         uid = f"test.{PROJECT}.{name}.{uuid.uuid5(uuid.NAMESPACE_URL, name).hex[:10]}"
         if failed.intersection(needs):
             results.append((uid, "skipped", None, None, 0.0))
