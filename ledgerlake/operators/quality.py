@@ -17,10 +17,6 @@ from ledgerlake.functions import null_safe_differs
 from ledgerlake.session import bounded_broadcast
 
 
-def _lit_str(v) -> Column:
-    return F.lit(v).cast("string")
-
-
 def _as_text(c: Column) -> Column:
     """Key value as text; dates as YYYY-MM-DD."""
     return c.cast("string")
@@ -39,14 +35,17 @@ def check_not_null(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame
     )
 
 
-def check_unique(df: DataFrame, column: str) -> DataFrame:
+def check_unique(df: DataFrame, column: str, hashed: bool = True) -> DataFrame:
     """(value, n) for each non-NULL value that occurs more than once.
 
-    A first pass counts 64-bit hashes of the key, so the full shuffle moves
-    eight bytes per row instead of the key; only rows whose hash repeats are
-    counted again by exact value.
+    With `hashed`, a first pass counts 64-bit hashes of the key, so the full
+    shuffle moves eight bytes per row instead of the key; only rows whose hash
+    repeats are counted again by exact value.  Small tables (one row per day
+    or type) are counted directly in one pass.
     """
     keyed = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
+    if not hashed:
+        return keyed.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     hashed = keyed.select(F.xxhash64("value").alias("_h"))
     repeated = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
     candidates = keyed.join(
@@ -131,13 +130,17 @@ def check_silver_not_null(silver: DataFrame) -> DataFrame:
     return check_not_null(silver, SILVER_REQUIRED, "txn_id")
 
 
+# Tables with one row per transaction; the others have one row per day, week or type.
+TRANSACTION_GRAIN = frozenset({"transactions", "fact_transactions", "rpt_suspicious_transactions"})
+
+
 def check_unique_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """(table_name, key_value, n) over every table whose key must be unique.
 
     `tables` maps a table name to (table, key column).
     """
     parts = [
-        check_unique(df, key).select(
+        check_unique(df, key, hashed=name in TRANSACTION_GRAIN).select(
             F.lit(name).alias("table_name"), _as_text(F.col("value")).alias("key_value"), "n"
         )
         for name, (df, key) in tables.items()
