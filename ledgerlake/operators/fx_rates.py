@@ -51,37 +51,61 @@ def date_spine(df: DataFrame, date_col: str, name: str = "date_key") -> DataFram
     )
 
 
-def silver_fx_rates(
-    bronze_fx: DataFrame, currencies: Sequence[str] = settings.QUOTE_CURRENCIES
+def fx_densify(
+    published: DataFrame, currencies: Sequence[str] = settings.QUOTE_CURRENCIES
 ) -> DataFrame:
-    """Dense (day, currency) rates carrying the latest published rate forward without limit.
+    """Every calendar day x currency, left-joined to the published rows of that day.
 
-    Each published copy of a day keeps its own row and rate; a day without a
-    rate of its own takes the latest non-NULL rate on or before it (the
-    latest-loaded copy on a day loaded twice) and is marked filled.  Days
-    before the first rate stay NULL; the calendar ends at the last published day.
+    A day loaded twice keeps both rows; a day without a row gets one with a
+    NULL `own_rate`.  Both sides are sized by days, not by transactions.
     """
-    published = fx_unpack_rates(bronze_fx, currencies)
-    ccy = published.sparkSession.createDataFrame([(c,) for c in currencies], "quote_currency string")
-    spine = date_spine(published, "rate_date", "rate_date")
-    days = spine.crossJoin(F.broadcast(ccy))
+    days = date_spine(published, "rate_date", "rate_date").select(
+        "rate_date", F.explode(F.array(*[F.lit(c) for c in currencies])).alias("quote_currency")
+    )
+    own = published.select("rate_date", "quote_currency", F.col("rate").alias("own_rate"), "_ingested_at")
+    return days.join(own, ["rate_date", "quote_currency"], "left")
+
 
-    day_rate = published.groupBy("rate_date", "quote_currency").agg(
-        F.max_by("rate", F.when(F.col("rate").isNotNull(), F.col("_ingested_at"))).alias("day_rate")
+def fx_forward_fill(dense: DataFrame) -> DataFrame:
+    """Carry the latest published rate forward per currency, with no limit on the gap.
+
+    The day's own non-NULL rate wins (the latest-loaded copy when a day was
+    loaded twice); leading days before any rate stay NULL.
+    """
+    day_rate = dense.groupBy("rate_date", "quote_currency").agg(
+        F.max_by("own_rate", F.when(F.col("own_rate").isNotNull(), F.col("_ingested_at"))).alias("day_rate")
     )
     carry = Window.partitionBy("quote_currency").orderBy("rate_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    carried = days.join(day_rate, ["rate_date", "quote_currency"], "left").select(
+    carried = day_rate.select(
         "rate_date",
         "quote_currency",
         F.last("day_rate", ignorenulls=True).over(carry).alias("carried_rate"),
     )
-    own = published.select("rate_date", "quote_currency", F.col("rate").alias("own_rate"))
-    return carried.join(own, ["rate_date", "quote_currency"], "left").select(
+    return dense.join(carried, ["rate_date", "quote_currency"], "inner").select(
         "rate_date",
-        F.lit(settings.BASE_CURRENCY).alias("base_currency"),
         "quote_currency",
         F.coalesce("own_rate", "carried_rate").cast(settings.RATE).alias("rate"),
         F.col("own_rate").isNull().alias("is_filled"),
     )
+
+
+def silver_fx_rates(
+    bronze_fx: DataFrame, currencies: Sequence[str] = settings.QUOTE_CURRENCIES
+) -> DataFrame:
+    """Dense (day, currency) EUR rates: unpack, densify over the calendar, carry forward.
+
+    Each published copy of a day keeps its own row and rate; a day without a
+    rate of its own takes the latest non-NULL rate on or before it and is
+    marked filled.  Days before the first rate stay NULL; the calendar ends at
+    the last published day.
+    """
+    filled = fx_forward_fill(fx_densify(fx_unpack_rates(bronze_fx, currencies), currencies))
+    return filled.select(
+        "rate_date",
+        F.lit(settings.BASE_CURRENCY).alias("base_currency"),
+        "quote_currency",
+        "rate",
+        "is_filled",
+    )

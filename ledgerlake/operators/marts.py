@@ -102,6 +102,13 @@ def suspicious_transactions(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("is_flagged") | F.col("is_fraud"))
 
 
+def review_rank(rows: DataFrame) -> DataFrame:
+    """review_rank = 1, 2, ... within each event day by EUR amount descending, then txn_id."""
+    return rank_within_groups(
+        rows, "event_date", [F.col("amount_eur").desc_nulls_last(), F.col("txn_id").asc()], "review_rank"
+    )
+
+
 def rpt_suspicious_transactions(fact: DataFrame, cmap: DataFrame) -> DataFrame:
     """Risk's review list: suspicious rows with real IDs, ranked by EUR amount within each day.
 
@@ -109,9 +116,7 @@ def rpt_suspicious_transactions(fact: DataFrame, cmap: DataFrame) -> DataFrame:
     the suspicious rows.  review_date is the day after the event.
     """
     rows = unmask_ids(suspicious_transactions(fact), cmap)
-    ranked = rank_within_groups(
-        rows, "event_date", [F.col("amount_eur").desc_nulls_last(), F.col("txn_id").asc()], "review_rank"
-    )
+    ranked = review_rank(rows)
     return ranked.select(
         F.date_add("event_date", 1).alias("review_date"),
         "event_ts",

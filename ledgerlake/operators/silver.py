@@ -58,12 +58,28 @@ def cast_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_event_time(df: DataFrame, anchor: str = settings.TIME_ANCHOR) -> DataFrame:
+def step_to_event_time(df: DataFrame, anchor: str = settings.TIME_ANCHOR) -> DataFrame:
     """event_ts = anchor + (step - 1) hours; event_date is its day."""
     ts = event_ts_from_step("step", anchor)
     return df.withColumn("event_ts", ts).withColumn("event_date", F.to_date(ts))
 
 
+def mask_ids(df: DataFrame, columns: list[str], salt: str) -> DataFrame:
+    """Replace each named ID column by its salted SHA-256 hex."""
+    return df.withColumns({c: mask_id(c, salt) for c in columns})
+
+
+def classify_receiver(df: DataFrame, salt: str, column: str = "receiver_id") -> DataFrame:
+    """receiver_key and receiver_type: an `M...` merchant stays readable, anything else is a masked customer."""
+    is_merchant = F.coalesce(F.col(column).startswith("M"), F.lit(False))
+    return df.withColumns(
+        {
+            "receiver_key": F.when(is_merchant, F.col(column)).otherwise(mask_id(column, salt)),
+            "receiver_type": F.when(is_merchant, F.lit("merchant")).otherwise(F.lit("customer")),
+        }
+    )
+
+
 def balance_mismatch(
     txn_type: Column, before: Column, amount: Column, after: Column
 ) -> Column:
@@ -81,17 +97,17 @@ def silver_transactions(
     txn_id hashes the file hash and row number, senders are always masked,
     merchant receivers (`M...`) stay readable and any other receiver is masked.
     """
-    typed = with_event_time(cast_transactions(raw), anchor)
-    is_merchant = F.coalesce(F.col("receiver_id").startswith("M"), F.lit(False))
+    typed = classify_receiver(step_to_event_time(cast_transactions(raw), anchor), salt)
+    typed = mask_ids(typed.withColumn("sender_key", F.col("sender_id")), ["sender_key"], salt)
     return typed.select(
         surrogate_txn_id().alias("txn_id"),
         "event_ts",
         "event_date",
         "txn_type",
         "amount_eur",
-        mask_id("sender_id", salt).alias("sender_key"),
-        F.when(is_merchant, F.col("receiver_id")).otherwise(mask_id("receiver_id", salt)).alias("receiver_key"),
-        F.when(is_merchant, F.lit("merchant")).otherwise(F.lit("customer")).alias("receiver_type"),
+        "sender_key",
+        "receiver_key",
+        "receiver_type",
         "sender_balance_before",
         "sender_balance_after",
         "receiver_balance_before",

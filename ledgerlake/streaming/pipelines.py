@@ -103,7 +103,7 @@ FEED_COLUMNS = ("txn_id", "review_date", "txn_type", "amount_eur", "rule_outcome
 
 def suspicious_feed(rows: DataFrame) -> DataFrame:
     """Flagged or fraudulent rows with review day, outcome and real sender ID; row-local, no joins."""
-    typed = silver.with_event_time(silver.cast_transactions(rows))
+    typed = silver.step_to_event_time(silver.cast_transactions(rows))
     suspicious = typed.where(F.col("is_flagged") | F.col("is_fraud"))
     return suspicious.select(
         surrogate_txn_id().alias("txn_id"),
