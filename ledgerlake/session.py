@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +62,23 @@ def pii_salt(spark: SparkSession) -> str:
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast a side table only after checking its row count.
 
-    The count is one cheap action over a small derived table.  Past the bound
-    the table is returned as is and the join shuffles instead.
+    The table is kept (memory, spilling to disk) so that the count and the
+    join that follows compute it once.  Past the bound the table is returned
+    as is and the join shuffles instead.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    return F.broadcast(kept) if n <= max_rows else kept
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores.
+
+    A file split covers at most spark.sql.files.maxPartitionBytes, so this
+    only ever shuffles less than (cores x split size); large inputs, which
+    have many splits, are returned untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

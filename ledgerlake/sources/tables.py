@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.session import spread_small_scan
+
 RAW_TABLES = ("txn_raw", "fx_bronze", "fx_payloads", "txn_types", "run_log", "check_results")
 
 
@@ -21,8 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def txn_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed transaction rows: the 11 export columns as text plus four lineage columns."""
-    return read_table(spark, folder, "txn_raw")
+    """Landed transaction rows: the 11 export columns as text plus four lineage columns.
+
+    A small landed table (fewer file splits than cores) is spread over all
+    cores, since hashing and casting per row is CPU-bound.
+    """
+    return spread_small_scan(read_table(spark, folder, "txn_raw"))
 
 
 def fx_bronze(spark: SparkSession, folder: str) -> DataFrame:
