@@ -270,17 +270,122 @@ PROFILES = {
 }
 
 
+def _whole_source_profiles(t: DataFrame) -> DataFrame:
+    """The six whole-source profiles from one aggregate, as (profile, row) pairs."""
+    flag, fraud, amount = F.col("isFlaggedFraud"), F.col("isFraud"), F.col("amount")
+    merchant = F.col("nameDest").startswith("M")
+    a = t.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("step").alias("first_step"),
+        F.max("step").alias("last_step"),
+        F.count_distinct("step").alias("distinct_steps"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in NULL_PROFILE_COLUMNS],
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
+        F.sum("amount").alias("_sum"),
+        F.count("amount").alias("_n"),
+        F.count_if(amount == 0).alias("zero_amounts"),
+        F.count_if(amount < 0).alias("negative_amounts"),
+        F.count_if(flag == 1).alias("flagged_rows"),
+        F.count_if((flag == 1) & _rule()).alias("flagged_matching_rule"),
+        F.count_if(_rule()).alias("rows_matching_rule"),
+        F.count_if(_rule() & (flag == 0)).alias("matching_rule_but_not_flagged"),
+        F.count_if((flag == 1) & (fraud == 1)).alias("caught"),
+        F.count_if((flag == 0) & (fraud == 1)).alias("missed"),
+        F.count_if((flag == 1) & (fraud == 0)).alias("false_alarms"),
+        F.count_if(fraud == 1).alias("_fraud"),
+        F.count_if(merchant).alias("merchant_rows"),
+        F.count_if(merchant & (F.col("oldbalanceDest") == 0) & (F.col("newbalanceDest") == 0)).alias("zero_balances"),
+    )
+    sections = {
+        "size_range": [F.col(c) for c in ("rows", "first_step", "last_step", "distinct_steps")],
+        "null_counts": [F.col(f"null_{c}").alias(c) for c in NULL_PROFILE_COLUMNS],
+        "amount_range": [
+            F.col("min_amount"),
+            F.col("max_amount"),
+            exact_mean(F.col("_sum"), F.col("_n"), 2).alias("avg_amount"),
+            F.col("zero_amounts"),
+            F.col("negative_amounts"),
+        ],
+        "flag_rule": [
+            F.col(c)
+            for c in ("flagged_rows", "flagged_matching_rule", "rows_matching_rule", "matching_rule_but_not_flagged")
+        ],
+        "confusion_matrix": [
+            F.col("caught"),
+            F.col("missed"),
+            F.col("false_alarms"),
+            exact_percent("caught", "_fraud", 2).alias("catch_rate_pct"),
+        ],
+        "merchant_balances": [F.col("merchant_rows"), F.col("zero_balances")],
+    }
+    rows = F.array(
+        *[F.struct(F.lit(name).alias("profile"), F.to_json(F.struct(*cols)).alias("row")) for name, cols in sections.items()]
+    )
+    return a.select(F.explode(rows).alias("p")).select("p.profile", "p.row")
+
+
+def _per_type_profiles(t: DataFrame) -> DataFrame:
+    """Type breakdown, balance consistency and flagged details from one group-by on type."""
+    old, new, amount = F.col("oldbalanceOrg"), F.col("newbalanceOrig"), F.col("amount")
+    flagged = F.col("isFlaggedFraud") == 1
+    g = t.groupBy("type").agg(
+        F.count(F.lit(1)).alias("tx_count"),
+        F.sum("amount").cast(settings.MONEY_TOTAL).alias("tx_value"),
+        F.sum("isFraud").cast("long").alias("fraud_count"),
+        F.count_if(F.col("type").isin(*settings.DEBIT_TYPES) & ((old - amount) != new)).alias("debit_mismatch"),
+        F.count_if((F.col("type") == F.lit(settings.CREDIT_TYPE)) & ((old + amount) != new)).alias("credit_mismatch"),
+        F.count_if((old == 0) & (new == 0)).alias("both_balances_zero"),
+        F.min(F.when(flagged, amount)).alias("f_min_amount"),
+        F.max(F.when(flagged, amount)).alias("f_max_amount"),
+        F.count_if(flagged).alias("f_n"),
+        F.sum(F.when(flagged, F.col("isFraud"))).cast("long").alias("f_really_fraud"),
+        F.min(F.when(flagged, old)).alias("f_min_old_bal"),
+        F.max(F.when(flagged, old)).alias("f_max_old_bal"),
+        F.count_if(flagged & (old == new)).alias("f_balance_unchanged"),
+    )
+    breakdown = F.struct(
+        "type", "tx_count", "tx_value", "fraud_count",
+        exact_percent("fraud_count", "tx_count", 4).alias("fraud_rate_pct"),
+    )
+    balances = F.struct(
+        "type", F.col("tx_count").alias("rows"), "debit_mismatch", "credit_mismatch", "both_balances_zero"
+    )
+    details = F.struct(
+        "type",
+        F.col("f_min_amount").alias("min_amount"),
+        F.col("f_max_amount").alias("max_amount"),
+        F.col("f_n").alias("n"),
+        F.col("f_really_fraud").alias("really_fraud"),
+        F.col("f_min_old_bal").alias("min_old_bal"),
+        F.col("f_max_old_bal").alias("max_old_bal"),
+        F.col("f_balance_unchanged").alias("balance_unchanged"),
+    )
+    rows = F.array(
+        F.struct(F.lit("type_breakdown").alias("profile"), F.to_json(breakdown).alias("row")),
+        F.struct(F.lit("balance_consistency").alias("profile"), F.to_json(balances).alias("row")),
+        F.struct(F.lit("flagged_details").alias("profile"), F.when(F.col("f_n") > 0, F.to_json(details)).alias("row")),
+    )
+    return g.select(F.explode(rows).alias("p")).where(F.col("p.row").isNotNull()).select("p.profile", "p.row")
+
+
+PER_KEY_PROFILES = {
+    "duplicate_rows": profile_duplicate_rows,
+    "daily_volume": profile_daily_volume,
+    "sender_repeats": profile_sender_repeats,
+    "account_prefixes": profile_account_prefixes,
+    "account_overlap": profile_account_overlap,
+}
+
+
 def profile_source(t: DataFrame) -> DataFrame:
-    """All profiles of one source as (profile, row) pairs, each row as JSON text.
+    """Every profile of one source as (profile, row) pairs, each row as JSON text.
 
-    The typed source should be stored or cached by the caller when it is an
-    expensive scan; every profile then reads it once more with pruned columns.
+    Profiles that share a grain share a pass: the six whole-source profiles
+    are one aggregate, the three per-type profiles one group-by; the
+    remaining five each group by their own key.
     """
-    parts = [
-        fn(t).select(F.lit(name).alias("profile"), F.to_json(F.struct("*")).alias("row"))
-        for name, fn in PROFILES.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = _whole_source_profiles(t).unionByName(_per_type_profiles(t))
+    for name, fn in PER_KEY_PROFILES.items():
+        out = out.unionByName(fn(t).select(F.lit(name).alias("profile"), F.to_json(F.struct("*")).alias("row")))
     return out

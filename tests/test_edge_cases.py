@@ -260,3 +260,19 @@ def test_fx_payload_dates_outside_request_and_error_body(spark):
     assert stored == {"2025-01-01": '{"USD": 1.0}', "2025-01-02": '{"USD":1.2}'}
     nothing = fx_ingest.incremental_load(spark, payloads, path, end="2025-01-02")
     assert nothing.start == dt.date(2025, 1, 3) and nothing.dates_loaded == 0
+
+
+def test_profile_source_equals_the_separate_profiles(spark):
+    from ledgerlake.operators import profiling
+
+    rows = [raw_row(), raw_row(row=2), raw_row(type_="TRANSFER", amount="300000.00", flag="1", fraud="1", ob="300000.00", nb="300000.00", row=3),
+            raw_row(type_="TRANSFER", amount="250000.00", flag="", row=4), raw_row(type_="", amount="0.0", orig="", dest="C1", row=5),
+            raw_row(step="", type_="CASH_IN", amount="-5.00", ob="0.0", nb="0.0", dest="M2", odb="1.0", row=6)]
+    t = profiling.typed_source(raw_df(spark, rows))
+    combined = sorted((r["profile"], r["row"]) for r in profiling.profile_source(t).collect())
+    separate = sorted(
+        (name, r["row"])
+        for name, fn in profiling.PROFILES.items()
+        for r in fn(t).select(F.to_json(F.struct("*")).alias("row")).collect()
+    )
+    assert combined == separate
