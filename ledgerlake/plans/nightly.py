@@ -104,7 +104,8 @@ def transform_and_test(
         t0 = time.perf_counter()
         try:
             stored[name] = lake.materialize(builders[name](), namespace, name, partition_by=parts)
-            results.append((uid, "success", None, "OK", time.perf_counter() - t0))
+            written = lake.rows_written.get(f"{namespace}.{name}", 0)
+            results.append((uid, "success", None, f"OK {written}", time.perf_counter() - t0))
         except Exception as exc:  # a failed build skips its dependents and is reported, not raised
             failed.add(name)
             results.append((uid, "error", None, f"{type(exc).__name__}: {exc}"[:2000], time.perf_counter() - t0))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake import session
 
@@ -21,6 +22,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.rows_written: dict[str, int] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str) -> Lake:
@@ -46,10 +48,14 @@ class Lake:
         files, and a lost executor never recomputes the upstream plan.
         """
         path = self.path(namespace, table)
+        observation = Observation(f"{namespace}.{table}")
+        df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = df.write.mode("overwrite").option("compression", compression)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        # Rows written, observed during the write itself (no extra job).
+        self.rows_written[f"{namespace}.{table}"] = observation.get.get("rows", 0)
         stored = self.spark.read.schema(df.schema).parquet(path)
         return stored.select(*df.columns)
 
