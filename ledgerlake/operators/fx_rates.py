@@ -109,3 +109,35 @@ def silver_fx_rates(
         "rate",
         "is_filled",
     )
+
+
+def fx_fill_sources(
+    bronze_fx: DataFrame, currencies: Sequence[str] = settings.QUOTE_CURRENCIES
+) -> DataFrame:
+    """Days whose rate was carried forward: the day the rate was published and the gap in days.
+
+    A leading day with no earlier rate has a NULL source and gap.  Like the
+    dense table itself, this runs on days x currencies only.
+    """
+    dense = fx_densify(fx_unpack_rates(bronze_fx, currencies), currencies)
+    per_day = dense.groupBy("rate_date", "quote_currency").agg(
+        F.max_by("own_rate", F.when(F.col("own_rate").isNotNull(), F.col("_ingested_at"))).alias("day_rate"),
+        F.count_if(F.col("own_rate").isNotNull()).alias("published"),
+    )
+    carry = Window.partitionBy("quote_currency").orderBy("rate_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    filled = per_day.select(
+        "rate_date",
+        "quote_currency",
+        "published",
+        F.last("day_rate", ignorenulls=True).over(carry).alias("rate"),
+        F.last(F.when(F.col("day_rate").isNotNull(), F.col("rate_date")), ignorenulls=True).over(carry).alias("source_date"),
+    )
+    return filled.where(F.col("published") == 0).select(
+        "rate_date",
+        "quote_currency",
+        F.col("rate").cast(settings.RATE).alias("rate"),
+        "source_date",
+        F.datediff("rate_date", "source_date").alias("gap_days"),
+    )

@@ -210,3 +210,32 @@ AGG_DAILY_BY_TYPE_SQL = over_models("SELECT * FROM agg_daily_by_type")
 AGG_DAILY_FRAUD_SQL = over_models("SELECT * FROM agg_daily_fraud")
 AGG_RULE_PERFORMANCE_SQL = over_models("SELECT * FROM agg_rule_performance")
 SUSPICIOUS_REPORT_SQL = over_models("SELECT * FROM suspicious_report")
+
+FX_RATE_GAPS_SQL = over_models(
+    """
+SELECT d.rate_date, c.quote_currency,
+       (SELECT arg_max(r.day_rate, r.rate_date) FROM fx_day_rate r
+         WHERE r.quote_currency = c.quote_currency AND r.rate_date <= d.rate_date AND r.day_rate IS NOT NULL) AS rate,
+       (SELECT max(r.rate_date) FROM fx_day_rate r
+         WHERE r.quote_currency = c.quote_currency AND r.rate_date <= d.rate_date AND r.day_rate IS NOT NULL) AS source_date,
+       CAST(d.rate_date - (SELECT max(r.rate_date) FROM fx_day_rate r
+         WHERE r.quote_currency = c.quote_currency AND r.rate_date <= d.rate_date AND r.day_rate IS NOT NULL) AS INTEGER)
+         AS gap_days
+FROM fx_days d CROSS JOIN fx_currencies c
+WHERE NOT EXISTS (SELECT 1 FROM fx_published p
+                  WHERE p.rate_date = d.rate_date AND p.quote_currency = c.quote_currency AND p.rate IS NOT NULL)"""
+)
+
+CUSTOMER_ACTIVITY_DAILY_SQL = over_models(
+    """
+SELECT customer_key, event_date,
+       CAST(count(*) FILTER (WHERE sent) AS BIGINT) AS sent_count,
+       CAST(coalesce(sum(amount_eur) FILTER (WHERE sent), 0) AS DECIMAL(28,2)) AS sent_eur,
+       CAST(count(*) FILTER (WHERE NOT sent) AS BIGINT) AS received_count,
+       CAST(coalesce(sum(amount_eur) FILTER (WHERE NOT sent), 0) AS DECIMAL(28,2)) AS received_eur
+FROM (SELECT sender_key AS customer_key, event_date, amount_eur, true AS sent FROM silver WHERE sender_key IS NOT NULL
+      UNION ALL
+      SELECT receiver_key, event_date, amount_eur, false FROM silver
+      WHERE receiver_type = 'customer' AND receiver_key IS NOT NULL)
+GROUP BY customer_key, event_date"""
+)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.operators.activity import customer_activity_daily
+from ledgerlake.operators.fx_rates import fx_fill_sources
 from ledgerlake.plans.models import Models
 from ledgerlake.sources.lake import Lake
 
@@ -76,3 +78,15 @@ def build_suspicious_report(spark: SparkSession, folder: str) -> DataFrame:
     """Risk's ranked review list with real customer IDs, stored in the restricted namespace."""
     m = Models(spark, folder)
     return _store(spark, "suspicious_report", m.suspicious_report, "pii", "rpt_suspicious_transactions")
+
+
+def fx_rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose EUR rate was carried forward, with the publishing day and the gap, for Finance sign-off."""
+    m = Models(spark, folder)
+    return fx_fill_sources(m.bronze_fx)
+
+
+def build_customer_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per masked customer and day: count and EUR sent and received, stored in gold."""
+    m = Models(spark, folder)
+    return _store(spark, "customer_activity_daily", customer_activity_daily(m.silver), "gold", "customer_activity_daily")

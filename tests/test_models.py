@@ -17,6 +17,8 @@ CASES = [
     (builds.build_agg_daily_fraud, model_sql.AGG_DAILY_FRAUD_SQL),
     (builds.build_agg_rule_performance, model_sql.AGG_RULE_PERFORMANCE_SQL),
     (builds.build_suspicious_report, model_sql.SUSPICIOUS_REPORT_SQL),
+    (builds.fx_rate_gaps, model_sql.FX_RATE_GAPS_SQL),
+    (builds.build_customer_activity_daily, model_sql.CUSTOMER_ACTIVITY_DAILY_SQL),
 ]
 
 
