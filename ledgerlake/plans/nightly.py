@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,41 +86,72 @@ def _data_checks(t: dict[str, DataFrame]) -> list[tuple[str, tuple[str, ...], st
     ]
 
 
+def _levels() -> list[list[tuple]]:
+    """MODELS grouped so that each group only depends on earlier groups."""
+    done: set[str] = set()
+    levels: list[list[tuple]] = []
+    remaining = list(MODELS)
+    while remaining:
+        ready = [m for m in remaining if set(m[2]) <= done]
+        levels.append(ready)
+        done.update(m[0] for m in ready)
+        remaining = [m for m in remaining if m not in ready]
+    return levels
+
+
 def transform_and_test(
-    spark: SparkSession, folder: str, lake: Lake | None = None, models: Models | None = None
+    spark: SparkSession,
+    folder: str,
+    lake: Lake | None = None,
+    models: Models | None = None,
+    threads: int = 4,
 ) -> DataFrame:
-    """Rebuild the ten tables in dependency order and run every check; returns one row per node."""
+    """Rebuild the ten tables in dependency order and run every check; returns one row per node.
+
+    Tables of one dependency level, and all checks, are submitted as
+    concurrent Spark jobs from `threads` threads; each is still planned and
+    distributed by Spark as usual.
+    """
     m = models or Models(spark, folder)
     lake = lake or Lake.for_run(spark, "transform_and_test")
     stored: dict[str, DataFrame] = {}
     failed: set[str] = set()
-    results: list[tuple] = []
+    outcome: dict[str, tuple] = {}
     builders = _builders(m, stored)
-    for name, namespace, deps, parts in MODELS:
+
+    def build(model: tuple) -> tuple[str, tuple, bool]:
+        name, namespace, deps, parts = model
         uid = f"model.{PROJECT}.{name}"
         if failed.intersection(deps):
-            failed.add(name)
-            results.append((uid, "skipped", None, None, 0.0))
-            continue
+            return name, (uid, "skipped", None, None, 0.0), False
         t0 = time.perf_counter()
         try:
             stored[name] = lake.materialize(builders[name](), namespace, name, partition_by=parts)
             written = lake.rows_written.get(f"{namespace}.{name}", 0)
-            results.append((uid, "success", None, f"OK {written}", time.perf_counter() - t0))
+            return name, (uid, "success", None, f"OK {written}", time.perf_counter() - t0), True
         except Exception as exc:  # a failed build skips its dependents and is reported, not raised
-            failed.add(name)
-            results.append((uid, "error", None, f"{type(exc).__name__}: {exc}"[:2000], time.perf_counter() - t0))
-    for name, needs, severity, violations in _data_checks(stored):
+            return name, (uid, "error", None, f"{type(exc).__name__}: {exc}"[:2000], time.perf_counter() - t0), False
+
+    def check(item: tuple) -> tuple:
+        name, needs, severity, violations = item
         uid = f"test.{PROJECT}.{name}.{uuid.uuid5(uuid.NAMESPACE_URL, name).hex[:10]}"
         if failed.intersection(needs):
-            results.append((uid, "skipped", None, None, 0.0))
-            continue
+            return (uid, "skipped", None, None, 0.0)
         t0 = time.perf_counter()
         try:
             n = violations().count()
             status = "pass" if n == 0 else ("warn" if severity == "warn" else "fail")
             verb = "warn" if severity == "warn" else "fail"
-            results.append((uid, status, n, f"Got {n} results, configured to {verb} if != 0", time.perf_counter() - t0))
+            return (uid, status, n, f"Got {n} results, configured to {verb} if != 0", time.perf_counter() - t0)
         except Exception as exc:  # an erroring check is reported like a failing one
-            results.append((uid, "error", None, f"{type(exc).__name__}: {exc}"[:2000], time.perf_counter() - t0))
+            return (uid, "error", None, f"{type(exc).__name__}: {exc}"[:2000], time.perf_counter() - t0)
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for level in _levels():
+            for name, row, ok in pool.map(build, level):
+                outcome[name] = row
+                if not ok:
+                    failed.add(name)
+        check_rows = list(pool.map(check, _data_checks(stored)))
+    results = [outcome[name] for name, *_ in MODELS] + check_rows
     return spark.createDataFrame(results, RESULTS_SCHEMA)

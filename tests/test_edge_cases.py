@@ -276,3 +276,23 @@ def test_profile_source_equals_the_separate_profiles(spark):
         for r in fn(t).select(F.to_json(F.struct("*")).alias("row")).collect()
     )
     assert combined == separate
+
+
+def test_failed_build_skips_only_its_dependents(spark):
+    from ledgerlake.plans.nightly import transform_and_test
+
+    folder = tempfile.mkdtemp(prefix="ledgerlake-landed-")
+    # An empty amount cannot be cast: the silver build fails on purpose.
+    raw_df(spark, [raw_row(), raw_row(amount="", row=2)]).write.parquet(folder + "/txn_raw.parquet")
+    fx_df(spark, [("2025-01-01", '{"USD": 1.0, "GBP": 0.8}', None)]).write.parquet(folder + "/fx_bronze.parquet")
+    spark.createDataFrame(
+        [("PAYMENT", "out", "false", "Purchase")], "txn_type string, direction string, can_be_fraud string, description string"
+    ).write.parquet(folder + "/txn_types.parquet")
+    status = {r["unique_id"]: r["status"] for r in transform_and_test(spark, folder).collect()}
+    models = {k.split(".")[2]: v for k, v in status.items() if k.startswith("model.")}
+    assert models["transactions"] == "error"
+    assert {models[n] for n in ("dim_date", "fact_transactions", "agg_daily_by_type", "agg_daily_fraud",
+                                "agg_rule_performance", "rpt_suspicious_transactions")} == {"skipped"}
+    assert {models[n] for n in ("fx_rates", "customer_map", "dim_txn_type")} == {"success"}
+    tests = {k.split(".")[2]: v for k, v in status.items() if k.startswith("test.")}
+    assert tests["fx_rate_floor"] == "pass" and tests["not_null_transactions"] == "skipped"
