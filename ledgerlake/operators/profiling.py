@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import settings
 from ledgerlake.functions import exact_percent
+from ledgerlake.operators.quality import repeated_groups
 
 TYPED_SCHEMA = (
     "step int, type string, amount decimal(18,2), nameOrig string, "
@@ -60,8 +61,11 @@ def profile_null_counts(t: DataFrame, columns=NULL_PROFILE_COLUMNS) -> DataFrame
 
 
 def profile_duplicate_rows(t: DataFrame) -> DataFrame:
-    """Rows minus distinct whole rows (NULLs compare equal, as in GROUP BY)."""
-    per_row = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Rows minus distinct whole rows (NULLs compare equal, as in GROUP BY).
+
+    Only rows whose whole-row hash repeats are grouped by their values.
+    """
+    per_row = repeated_groups(t, list(t.columns))
     return per_row.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import settings
 from ledgerlake.functions import null_safe_differs
-from ledgerlake.session import bounded_broadcast
+from ledgerlake.session import broadcast_if_small
 
 
 def _as_text(c: Column) -> Column:
@@ -35,27 +35,34 @@ def check_not_null(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame
     )
 
 
+def repeated_groups(df: DataFrame, columns: list[str], max_broadcast_rows: int | None = None) -> DataFrame:
+    """(columns..., n) for each combination of values that occurs more than once (NULLs equal).
+
+    A first pass counts 64-bit hashes of the combination, so the full shuffle
+    moves eight bytes per row instead of the values; only rows whose hash
+    repeats are then grouped by their exact values.  When so many hashes
+    repeat that their set is too large to broadcast, the rows are grouped
+    exactly in one pass instead.
+    """
+    h = F.xxhash64(*[F.col(c) for c in columns])
+    repeated = (
+        df.select(h.alias("_h")).groupBy("_h").count().where(F.col("count") > 1).select("_h")
+    )
+    small = broadcast_if_small(repeated) if max_broadcast_rows is None else broadcast_if_small(repeated, max_broadcast_rows)
+    rows = df.join(small, h == small["_h"], "left_semi") if small is not None else df
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+
 def check_unique(df: DataFrame, column: str, hashed: bool = True) -> DataFrame:
     """(value, n) for each non-NULL value that occurs more than once.
 
-    With `hashed`, a first pass counts 64-bit hashes of the key, so the full
-    shuffle moves eight bytes per row instead of the key; only rows whose hash
-    repeats are counted again by exact value.  Small tables (one row per day
-    or type) are counted directly in one pass.
+    `hashed` uses the hash-first pass of `repeated_groups`; small tables (one
+    row per day or type) are counted directly in one pass.
     """
     keyed = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
     if not hashed:
         return keyed.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    hashed = keyed.select(F.xxhash64("value").alias("_h"))
-    repeated = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
-    candidates = keyed.join(
-        bounded_broadcast(repeated), F.xxhash64(keyed["value"]) == repeated["_h"], "left_semi"
-    )
-    return (
-        candidates.groupBy("value")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-    )
+    return repeated_groups(keyed, ["value"])
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:

@@ -82,3 +82,16 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+    """The table, kept and marked for broadcast, if it has at most `max_rows` rows; else None.
+
+    For callers whose plan without a broadcast should differ from a plain
+    shuffle join (they fall back to another method instead).
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return None

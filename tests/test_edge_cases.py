@@ -296,3 +296,12 @@ def test_failed_build_skips_only_its_dependents(spark):
     assert {models[n] for n in ("fx_rates", "customer_map", "dim_txn_type")} == {"success"}
     tests = {k.split(".")[2]: v for k, v in status.items() if k.startswith("test.")}
     assert tests["fx_rate_floor"] == "pass" and tests["not_null_transactions"] == "skipped"
+
+
+def test_repeated_groups_matches_brute_force_on_both_paths(spark):
+    rows = [(i % 5, None if i % 7 == 0 else f"v{i % 3}") for i in range(60)] + [(None, None), (None, None), (9, "x")]
+    df = spark.createDataFrame(rows, "a int, b string")
+    brute = sorted(map(tuple, df.groupBy("a", "b").count().where("count > 1").collect()), key=str)
+    for bound in (None, 0):
+        got = sorted(map(tuple, quality.repeated_groups(df, ["a", "b"], bound).collect()), key=str)
+        assert got == brute
