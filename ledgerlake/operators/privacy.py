@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import mask_id
-from ledgerlake.session import bounded_broadcast
+from ledgerlake.session import bounded_broadcast, keep
 
 
 def customer_map(raw: DataFrame, salt: str) -> DataFrame:
@@ -35,7 +34,7 @@ def unmask_ids(rows: DataFrame, cmap: DataFrame) -> DataFrame:
     back to its key, which is how merchants stay readable.
     """
     # The rows are read three times (keys, size check, join); keep them once.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = keep(rows)
     needed = (
         rows.select(F.col("sender_key").alias("customer_key"))
         .unionByName(rows.select(F.col("receiver_key").alias("customer_key")))
@@ -43,7 +42,7 @@ def unmask_ids(rows: DataFrame, cmap: DataFrame) -> DataFrame:
         .distinct()
     )
     matched = cmap.join(bounded_broadcast(needed), "customer_key", "left_semi")
-    matched = bounded_broadcast(matched.persist(StorageLevel.MEMORY_AND_DISK))
+    matched = bounded_broadcast(keep(matched))
     senders = matched.select(
         F.col("customer_key").alias("sender_key"), F.col("customer_id").alias("sender_customer_id")
     )

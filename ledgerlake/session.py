@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark import StorageLevel
@@ -59,6 +60,25 @@ def pii_salt(spark: SparkSession) -> str:
     return spark.conf.get(settings.SALT_CONF, settings.DEV_SALT)
 
 
+_kept = threading.local()
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a table that a plan reads more than once, remembered for `release_kept`."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not hasattr(_kept, "tables"):
+        _kept.tables = []
+    _kept.tables.append(kept)
+    return kept
+
+
+def release_kept() -> None:
+    """Unpersist the tables this thread kept; plans that still need them recompute them."""
+    for df in getattr(_kept, "tables", []):
+        df.unpersist()
+    _kept.tables = []
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast a side table only after checking its row count.
 
@@ -66,7 +86,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     join that follows compute it once.  Past the bound the table is returned
     as is and the join shuffles instead.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = keep(df)
     n = kept.count()
     return F.broadcast(kept) if n <= max_rows else kept
 
@@ -90,8 +110,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     For callers whose plan without a broadcast should differ from a plain
     shuffle join (they fall back to another method instead).
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = keep(df)
     if kept.count() <= max_rows:
         return F.broadcast(kept)
-    kept.unpersist()
     return None

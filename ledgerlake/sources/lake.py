@@ -56,6 +56,8 @@ class Lake:
         writer.parquet(path)
         # Rows written, observed during the write itself (no extra job).
         self.rows_written[f"{namespace}.{table}"] = observation.get.get("rows", 0)
+        # The returned table reads storage only, so tables kept for this plan can go.
+        session.release_kept()
         stored = self.spark.read.schema(df.schema).parquet(path)
         return stored.select(*df.columns)
 
