@@ -305,3 +305,20 @@ def test_repeated_groups_matches_brute_force_on_both_paths(spark):
     for bound in (None, 0):
         got = sorted(map(tuple, quality.repeated_groups(df, ["a", "b"], bound).collect()), key=str)
         assert got == brute
+
+
+def test_streamed_hashes_equal_inline_hashes(spark):
+    import hashlib
+
+    folder = tempfile.mkdtemp(prefix="ledgerlake-hash-")
+    texts = {"a.csv": HEADER + "\n1,PAYMENT,1.0\n", "b.csv": HEADER + "\n" + "x" * 20000 + "\n", "empty.csv": ""}
+    for name, text in texts.items():
+        _write(os.path.join(folder, name), text)
+    inline = {r["source_file"]: r for r in txn_ingest.file_fingerprints(spark, folder).collect()}
+    streamed = {r["source_file"]: r for r in txn_ingest.file_fingerprints(spark, folder, inline_max_bytes=-1).collect()}
+    assert set(inline) == set(streamed) == set(texts)
+    for name, text in texts.items():
+        expected = hashlib.sha256(text.encode()).hexdigest()
+        assert inline[name]["source_sha256"] == streamed[name]["source_sha256"] == expected
+        assert inline[name]["bytes"] == streamed[name]["bytes"] == len(text)
+        assert inline[name]["header"] == streamed[name]["header"]
