@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.session import spread_small_scan
+from ledgerlake.session import prepare, spread_small_scan
 
 RAW_TABLES = ("txn_raw", "fx_bronze", "fx_payloads", "txn_types", "run_log", "check_results")
 
@@ -18,8 +18,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table `<folder>/<name>.parquet`."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one landed table `<folder>/<name>.parquet` (in a UTC session)."""
+    return prepare(spark).read.parquet(table_path(folder, name))
 
 
 def txn_raw(spark: SparkSession, folder: str) -> DataFrame:

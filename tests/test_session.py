@@ -43,3 +43,14 @@ def test_materialize_round_trip_and_release(spark):
     assert lake.rows_written["gold.t"] == 7
     assert path_exists(spark, lake.path("gold", "t")) and not path_exists(spark, lake.path("gold", "missing"))
     assert kept.count() == 3  # released tables are recomputed when used again
+
+
+def test_jobs_pin_the_session_to_utc(spark):
+    import os
+
+    from ledgerlake.plans import dashboards
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    rows = dashboards.recent_runs(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).collect()
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert rows and all(r["finished_at"] >= r["started_at"] for r in rows)
