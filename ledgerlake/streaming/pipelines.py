@@ -58,7 +58,9 @@ def start_transaction_ingest(
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        paths = [r["path"] for r in batch.collect()]
+        # Zero-length files never reach a micro-batch; list them with each batch.
+        # Their content hash makes every later pick-up a skip.
+        paths = [r["path"] for r in batch.collect()] + txn_ingest.empty_files(landing)
         if paths:
             txn_ingest.ingest_transactions(
                 spark, paths, bronze_path, manifest_path, dt.datetime.now(dt.timezone.utc)

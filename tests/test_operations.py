@@ -120,3 +120,20 @@ def test_suspicious_feed_keeps_repeated_rows(spark):
     feed = pipelines.suspicious_feed(spark.createDataFrame(rows, RAW_SCHEMA)).collect()
     assert len(feed) == 2 and {r["rule_outcome"] for r in feed} == {"missed"}
     assert feed[0]["sender_customer_id"] == "C1" and str(feed[0]["review_date"]) == "2025-01-02"
+
+
+def test_streaming_landing_counts_an_empty_file(spark):
+    from ledgerlake import settings
+    from ledgerlake.sources import txn_ingest
+
+    folder = tempfile.mkdtemp(prefix="ledgerlake-arrivals-")
+    landing = os.path.join(folder, "in")
+    os.makedirs(landing)
+    header = ",".join(settings.SOURCE_COLUMNS)
+    with open(os.path.join(landing, "a.csv"), "w", newline="\n") as f:
+        f.write(header + "\n1,PAYMENT,1.0,C1,1.0,0.0,M1,0.0,0.0,0,0\n")
+    open(os.path.join(landing, "empty.csv"), "w").close()
+    q = pipelines.start_transaction_ingest(spark, landing, folder + "/bronze", folder + "/manifests", folder + "/ckpt")
+    q.awaitTermination()
+    manifests = {r["source_file"]: r["total_rows"] for r in txn_ingest.read_manifests(spark, folder + "/manifests").collect()}
+    assert manifests == {"a.csv": 1, "empty.csv": 0}
