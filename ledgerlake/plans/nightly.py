@@ -55,7 +55,7 @@ def _builders(m: Models, t: dict[str, DataFrame]) -> dict[str, Callable[[], Data
     }
 
 
-def _data_checks(t: dict[str, DataFrame]) -> list[tuple[str, tuple[str, ...], str, Callable[[], DataFrame]]]:
+def _validations(t: dict[str, DataFrame]) -> list[tuple[str, tuple[str, ...], str, Callable[[], DataFrame]]]:
     """(name, tables it needs, severity, violations)."""
     return [
         ("not_null_transactions", ("transactions",), "error", lambda: quality.check_silver_not_null(t["transactions"])),
@@ -152,6 +152,6 @@ def transform_and_test(
                 outcome[name] = row
                 if not ok:
                     failed.add(name)
-        check_rows = list(pool.map(check, _data_checks(stored)))
+        check_rows = list(pool.map(check, _validations(stored)))
     results = [outcome[name] for name, *_ in MODELS] + check_rows
     return spark.createDataFrame(results, RESULTS_SCHEMA)
