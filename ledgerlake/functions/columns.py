@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,7 +81,7 @@ def exact_percent(num: Column | str, den: Column | str, places: int) -> Column:
     Inputs are counts or money sums with at most two decimals.  Both are scaled
     to whole cents and the quotient is rounded in integers, so the result is
     the exact ratio rounded once (no intermediate decimal rounding, no binary
-    floating point before the final division).  NULL when den is 0 or NULL.
+    floating point before the final conversion).  NULL when den is 0 or NULL.
     """
     n = (_col(num) * F.lit(100)).cast(_WIDE_INT)
     d = (_col(den) * F.lit(100)).cast(_WIDE_INT)
@@ -92,6 +94,7 @@ def exact_percent(num: Column | str, den: Column | str, places: int) -> Column:
     # rounding carried it across an integer.
     q = F.when(q0 * bottom > top, q0 - F.lit(1)).otherwise(q0)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    return F.when(d == 0, F.lit(None).cast("double")).otherwise(
-        signed.cast("double") / F.lit(float(10**places))
-    )
+    # q / 10^places is exact as a decimal; its text parses to the nearest
+    # double, so the result is rounded once even beyond 2^53.
+    exact = (signed * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(38,{places})")
+    return F.when(d == 0, F.lit(None).cast("double")).otherwise(exact.cast("string").cast("double"))
