@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from ledgerlake.session import checkpoint_dir
 
 
+def bound_batches(df: DataFrame, megabytes: int = 4) -> None:
+    """Let the session hand texts to Python in small batches, so that long ones don't pile up in a worker."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", megabytes << 20)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -65,3 +70,19 @@ def powers(base: int, n: int) -> np.ndarray:
     p = np.full(n, np.uint64(base))
     p[:1] = 1
     return np.multiply.accumulate(p)
+
+
+def first_minimum(order: np.ndarray, width: int) -> np.ndarray:
+    """For each run of `width` places, where its smallest value is; the first one on ties.
+
+    Only the upper 40 bits of `order` count, and at most 2**24 places are apart.
+    """
+    here = np.arange(len(order))
+    runs = len(order) - width + 1
+    # Minima to both ends of fixed blocks give the minimum of any run of a block's length.
+    grid = np.full(-(-len(order) // width) * width, np.uint64(2**64 - 1))
+    grid[: len(order)] = order >> np.uint64(24) << np.uint64(24) | (here & 0xFFFFFF).astype(np.uint64)
+    grid = grid.reshape(-1, width)
+    ahead = np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()[:runs]
+    least = np.minimum(ahead, np.minimum.accumulate(grid, axis=1).ravel()[width - 1 : width - 1 + runs])
+    return here[:runs] + (((least & np.uint64(0xFFFFFF)).astype(np.int64) - here[:runs]) & 0xFFFFFF)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ledgerlake.llm.common import blocks, held_out, utf8
+from ledgerlake.llm.common import blocks, bound_batches, held_out, utf8
 
 UNKNOWN = "und"
 
@@ -140,6 +140,7 @@ def fit(labelled: DataFrame, rows: int = 400, longest: int = 8_000, sample_bytes
 
     The bound keeps the broadcast model at a few MB per language however large the corpus is.
     """
+    bound_batches(labelled)
     found: dict[str, list[str]] = {}
     for lang, text in sample_texts(labelled, rows, longest).collect():
         found.setdefault(lang, []).append(text)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ledgerlake.llm.common import blocks, stored, utf8
+from ledgerlake.llm.common import blocks, bound_batches, stored, utf8
 from ledgerlake.llm.components import components
 from ledgerlake.llm.shingles import shingle_hashes
 
@@ -123,6 +123,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     doc_id are taken as further texts of that document.  Other columns are
     ignored.
     """
+    bound_batches(docs)
     sets = stored(describe_sets(docs, words, percent, bucket_counts(docs, words)), "sets")
     same = ["n", "set_hash"]
     classes = stored(sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "classes")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ledgerlake.llm.common import stored
+from ledgerlake.llm.common import bound_batches, stored
 from ledgerlake.llm.word_tokens import encoder
 
 PIECES = "array<struct<piece int, start long, length long, ids_crc32 long>>"
@@ -149,5 +149,6 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     Returns one row per piece: doc_id, piece, start, length, ids_crc32,
     sequence_id and offset.  Repeated rows are packed as often as they occur.
     """
+    bound_batches(docs)
     cut = token_pieces(F.col("text"), vocabulary or default_vocabulary(), capacity)
     return pack(docs.select("doc_id", F.inline(cut)), capacity)

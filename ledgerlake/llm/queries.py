@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import language, mixing, near_duplicates, packing, repeated_passages
+from ledgerlake.llm import (
+    fingerprints,
+    hamming,
+    language,
+    license_scan,
+    main_text,
+    mixing,
+    near_duplicates,
+    packing,
+    repeated_passages,
+    toxicity,
+)
 from ledgerlake.llm.common import read_table
 
 
@@ -32,3 +43,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """When each document is read, and in which pass, if no source may come more than four times as often as found."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"), most_repeats=4.0)
     return mixed.select("doc_id", "source", "pass", "place")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without menus, adverts and the like."""
+    return main_text.extract_pages(read_table(spark, folder, "pages"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and texts that state a licence, and which one."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from the labelled rows that are not held out."""
+    return toxicity.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Similarity digests of all documents, each compared with an edited copy and with the next document."""
+    return fingerprints.fingerprint_documents(read_table(spark, folder, "documents"))
+
+
+def nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours, by binary code, of every vector whose id is divisible by 50."""
+    return hamming.nearest_vectors(read_table(spark, folder, "embeddings"), k=10, every=50)

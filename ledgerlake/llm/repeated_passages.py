@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ledgerlake.llm.common import blocks, mix, stored, utf8
+from ledgerlake.llm.common import blocks, bound_batches, mix, stored, utf8
 from ledgerlake.llm.suffix_runs import PREFIX, Hasher, decode, front_code, merge, sample_suffixes
 
 BLOCK = 1 << 20
@@ -240,6 +240,7 @@ def remove_repeated_passages(docs: DataFrame, least: int = 200) -> DataFrame:
     """
     if not PREFIX * 2 <= least <= 255 + PREFIX:
         raise ValueError(f"least must be from {PREFIX * 2} to {255 + PREFIX} bytes")
+    bound_batches(docs)
     columns = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
     texts = docs.select(F.xxhash64(*[c for c in ("doc_id", "text") if c in columns]).alias("_doc"), *columns)
     slim = texts.select(F.col("_doc").alias("doc"), "text")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ledgerlake.llm.common import mix, powers
+from ledgerlake.llm.common import first_minimum, mix, powers
 
 PREFIX = 32  # bytes of each suffix that are sorted
 PARTS = 2  # the stretches of one sample are compared in so many groups
@@ -56,31 +56,21 @@ def sample_suffixes(data: np.ndarray, at: np.ndarray, least: int) -> Samples:
         return Samples(empty, empty, empty, empty.view(np.uint64), empty.view(np.uint64))
     hashed, width = Hasher(data), least - PREFIX + 1
     starts = np.arange(len(data) - PREFIX + 1)
-    order = hashed(starts, starts + PREFIX) >> np.uint64(24) << np.uint64(24) | (starts & 0xFFFFFF).astype(np.uint64)
-
-    # Sliding minimum over `width` places from minima to both ends of fixed blocks.
-    stretches = len(order) - width + 1
-    grid = np.full(-(-len(order) // width) * width, np.uint64(2**64 - 1))
-    grid[: len(order)] = order
-    grid = grid.reshape(-1, width)
-    ahead = np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()[:stretches]
-    least_hash = np.minimum(ahead, np.minimum.accumulate(grid, axis=1).ravel()[width - 1 : width - 1 + stretches])
-    low = (least_hash & np.uint64(0xFFFFFF)).astype(np.int64)
-    here = np.arange(stretches)
-    sample = here + ((low - here) & 0xFFFFFF)
+    sample = first_minimum(hashed(starts, starts + PREFIX), width)
+    here = np.arange(len(sample))
 
     part_size = -(-width // PARTS)
     part = (sample - here) // part_size
-    inside = np.zeros(stretches + 1, np.int64)
+    inside = np.zeros(len(here) + 1, np.int64)
     whole_texts = np.diff(at) >= least
     np.add.at(inside, at[:-1][whole_texts], 1)
     np.add.at(inside, at[1:][whole_texts] - least + 1, -1)
     inside = np.cumsum(inside[:-1]) > 0
-    new = np.ones(stretches, bool)
+    new = np.ones(len(here), bool)
     new[1:] = (sample[1:] != sample[:-1]) | (part[1:] != part[:-1]) | ~inside[:-1]
     new[at[:-1][whole_texts]] = True
     first = np.flatnonzero(new & inside)
-    stops = np.append(np.flatnonzero(new | ~inside), stretches)
+    stops = np.append(np.flatnonzero(new | ~inside), len(here))
     count = stops[np.searchsorted(stops, first, side="right")] - first
     sample, part = sample[first], part[first]
     core = hashed(sample - part * part_size, sample - (part + 1) * part_size + 1 + least) + part.astype(np.uint64)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import regex
 
@@ -33,11 +33,10 @@ def byte_letters() -> dict[str, int]:
 class WordEncoder:
     """Maps words to the little-endian 32-bit ids of their tokens."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 150_000):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_file(path)
+        self.path = path
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as f:
@@ -50,8 +49,14 @@ class WordEncoder:
                 ranks[bytes(letters[c] for c in body) + END_BYTE * (body != token)] = rank
         self.merge = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
 
+    @cached_property
+    def _library(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def _whole(self, word: str) -> bytes:
-        return array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+        return array("I", self._library.encode(word, add_special_tokens=False).ids).tobytes()
 
     def _piece(self, piece: str) -> bytes:
         return array("I", self.merge(piece.encode() + END_BYTE)).tobytes()
