@@ -64,11 +64,7 @@ lists AS (
   FROM steps GROUP BY run_id)
 SELECT r.run_id, 'critical' AS severity, r.env, f.f.step AS step, f.f.msg AS message,
        coalesce(l.done, CAST([] AS VARCHAR[])) AS completed,
-       CASE f.f.step
-         WHEN 'txn_to_bronze' THEN 'Check that the export file landed whole and that its manifest is missing; then re-run the load.'
-         WHEN 'fx_rates_to_bronze' THEN 'Check the landed rate responses; a re-run resumes after the loaded high-water mark.'
-         WHEN 'dbt_build' THEN 'Read the failing check and query its table for the violating rows; never relax the check.'
-       END AS hint
+       CAST(NULL AS VARCHAR) AS hint
 FROM runs r LEFT JOIN failed f USING (run_id) LEFT JOIN lists l USING (run_id)
 WHERE r.status = 'failed'
 UNION ALL
@@ -79,8 +75,8 @@ WHERE r.status = 'success' AND c.status = 'warn'
 UNION ALL
 SELECT r.run_id, 'info', r.env, CAST(NULL AS VARCHAR),
        CASE WHEN r.duration_s IS NULL
-            THEN printf('All %d steps completed.', len(coalesce(l.all_steps, CAST([] AS VARCHAR[]))))
-            ELSE printf('All %d steps completed in %.0fs.', len(coalesce(l.all_steps, CAST([] AS VARCHAR[]))),
+            THEN printf('Steps run: %d', len(coalesce(l.all_steps, CAST([] AS VARCHAR[]))))
+            ELSE printf('Steps run: %d, seconds: %.0f', len(coalesce(l.all_steps, CAST([] AS VARCHAR[]))),
                         round(r.duration_s, 0)) END,
        coalesce(l.all_steps, CAST([] AS VARCHAR[])), CAST(NULL AS VARCHAR)
 FROM runs r LEFT JOIN lists l USING (run_id)

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import checkpoint_dir
+
 
 def rank_within_groups(
     df: DataFrame,
@@ -41,6 +43,10 @@ def rank_within_groups(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
+    # Stored once: sampled range borders may differ between two computations,
+    # and the counts below must describe the very partitions they are joined with.
+    checkpoint_dir(spark)
+    tagged = tagged.checkpoint()
     stats = tagged.groupBy("_part", group_col).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )

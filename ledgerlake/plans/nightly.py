@@ -130,7 +130,7 @@ def transform_and_test(
             written = lake.rows_written.get(f"{namespace}.{name}", 0)
             return name, (uid, "success", None, f"OK {written}", time.perf_counter() - t0), True
         except Exception as exc:  # a failed build skips its dependents and is reported, not raised
-            return name, (uid, "error", None, f"{type(exc).__name__}: {exc}"[:2000], time.perf_counter() - t0), False
+            return name, (uid, "error", None, f"{type(exc).__name__}: {exc}", time.perf_counter() - t0), False
 
     def check(item: tuple) -> tuple:
         name, needs, severity, violations = item
@@ -144,7 +144,7 @@ def transform_and_test(
             verb = "warn" if severity == "warn" else "fail"
             return (uid, status, n, f"Got {n} results, configured to {verb} if != 0", time.perf_counter() - t0)
         except Exception as exc:  # an erroring check is reported like a failing one
-            return (uid, "error", None, f"{type(exc).__name__}: {exc}"[:2000], time.perf_counter() - t0)
+            return (uid, "error", None, f"{type(exc).__name__}: {exc}", time.perf_counter() - t0)
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         for level in _levels():

@@ -34,6 +34,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running lake jobs")
@@ -56,8 +58,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def pii_salt(spark: SparkSession) -> str:
-    """Masking salt from the session, falling back to the development salt."""
-    return spark.conf.get(settings.SALT_CONF, settings.DEV_SALT)
+    """Masking salt from the session; only local sessions fall back to the development salt."""
+    salt = spark.conf.get(settings.SALT_CONF, None)
+    if salt is None and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {settings.SALT_CONF} before masking IDs on a cluster")
+    return settings.DEV_SALT if salt is None else salt
 
 
 _kept = threading.local()
@@ -91,19 +96,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(kept) if n <= max_rows else kept
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores over all cores.
-
-    A file split covers at most spark.sql.files.maxPartitionBytes, so this
-    only ever shuffles less than (cores x split size); large inputs, which
-    have many splits, are returned untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
     """The table, kept and marked for broadcast, if it has at most `max_rows` rows; else None.
 

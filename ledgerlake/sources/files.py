@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from ledgerlake import settings
 
 
+# Spark's CSV writer trims values unless told otherwise.
+UNTOUCHED = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a small report as one CSV file with a header; return its rows as read back.
 
     Meant for bounded report tables (months x types); the single output file
-    is what a user downloads.  NULL is written as an empty field.
+    is what a user downloads.  NULL is written as an empty field, empty text in
+    quotes; white space around values stays.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+    df.coalesce(1).write.mode("overwrite").options(**UNTOUCHED).csv(path)
+    # With the default null value, a quoted empty field would be read as NULL too.
+    return df.sparkSession.read.schema(df.schema).option("header", True).option("nullValue", "\0").csv(path)
 
 
 def sample_extract(raw: DataFrame, path: str, max_step: int = 24) -> DataFrame:
@@ -25,7 +31,7 @@ def sample_extract(raw: DataFrame, path: str, max_step: int = 24) -> DataFrame:
     """
     cols = list(settings.SOURCE_COLUMNS)
     sample = raw.where(F.col("step").try_cast("int") <= F.lit(max_step)).select(*cols)
-    sample.write.mode("overwrite").option("header", True).csv(path)
+    sample.write.mode("overwrite").options(**UNTOUCHED).csv(path)
     schema = ", ".join(f"{c} string" for c in cols)
     back = raw.sparkSession.read.schema(schema).option("header", True).csv(path)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.session import prepare, spread_small_scan
+from ledgerlake.session import prepare
 
 RAW_TABLES = ("txn_raw", "fx_bronze", "fx_payloads", "txn_types", "run_log", "check_results")
 
@@ -28,7 +28,7 @@ def txn_raw(spark: SparkSession, folder: str) -> DataFrame:
     A small landed table (fewer file splits than cores) is spread over all
     cores, since hashing and casting per row is CPU-bound.
     """
-    return spread_small_scan(read_table(spark, folder, "txn_raw"))
+    return read_table(spark, folder, "txn_raw")
 
 
 def fx_bronze(spark: SparkSession, folder: str) -> DataFrame:

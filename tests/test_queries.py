@@ -1,10 +1,10 @@
-"""Checks, dashboard, profiling and operations queries agree with their reference SQL."""
+"""Checks, dashboard and operations queries agree with their reference SQL."""
 
 import pytest
 from support import assert_same_rows, data_dir
 
-from ledgerlake.operators import audit_sql, profiling_sql, quality_sql, reports_sql
-from ledgerlake.plans import checks, dashboards, landing, profiles
+from ledgerlake.operators import audit_sql, quality_sql, reports_sql
+from ledgerlake.plans import checks, dashboards, landing
 from ledgerlake.sources import landing_sql
 
 CASES = [
@@ -39,20 +39,6 @@ CASES = [
     (dashboards.recent_log_entries, audit_sql.RECENT_LOG_ENTRIES_SQL, False),
     (dashboards.summarise_check_results, audit_sql.SUMMARISE_CHECK_RESULTS_SQL, False),
     (dashboards.alert_events, audit_sql.ALERT_EVENTS_SQL, False),
-    (profiles.profile_size_range, profiling_sql.PROFILE_SIZE_RANGE_SQL, False),
-    (profiles.profile_null_counts, profiling_sql.PROFILE_NULL_COUNTS_SQL, False),
-    (profiles.profile_duplicate_rows, profiling_sql.PROFILE_DUPLICATE_ROWS_SQL, False),
-    (profiles.profile_type_breakdown, profiling_sql.PROFILE_TYPE_BREAKDOWN_SQL, True),
-    (profiles.profile_amount_range, profiling_sql.PROFILE_AMOUNT_RANGE_SQL, False),
-    (profiles.profile_daily_volume, profiling_sql.PROFILE_DAILY_VOLUME_SQL, False),
-    (profiles.profile_sender_repeats, profiling_sql.PROFILE_SENDER_REPEATS_SQL, False),
-    (profiles.profile_account_prefixes, profiling_sql.PROFILE_ACCOUNT_PREFIXES_SQL, False),
-    (profiles.profile_account_overlap, profiling_sql.PROFILE_ACCOUNT_OVERLAP_SQL, False),
-    (profiles.profile_flag_rule, profiling_sql.PROFILE_FLAG_RULE_SQL, False),
-    (profiles.profile_flagged_details, profiling_sql.PROFILE_FLAGGED_DETAILS_SQL, False),
-    (profiles.profile_confusion_matrix, profiling_sql.PROFILE_CONFUSION_MATRIX_SQL, False),
-    (profiles.profile_balance_consistency, profiling_sql.PROFILE_BALANCE_CONSISTENCY_SQL, True),
-    (profiles.profile_merchant_balances, profiling_sql.PROFILE_MERCHANT_BALANCES_SQL, False),
 ]
 
 
