@@ -175,12 +175,13 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Fingerprints of all documents and how they compare with an edited copy and with the next document.
 
     The next document is that of the next larger doc_id, for the last one the
-    first; rows of one doc_id follow each other by text.  Null counts as an
-    empty text.  Equal texts have equal fingerprints.
+    first; rows of one doc_id follow each other by their text's hash.  Null
+    counts as an empty text.  Equal texts have equal fingerprints.
     """
     bound_batches(docs)
     ranks = docs.sparkSession.sparkContext.broadcast(level_ranks(docs))
-    order = [F.col("doc_id").asc_nulls_first(), F.col("text")]
+    # Borders of ranges are drawn from sampled keys on the driver, so keys must be short.
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +206,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     # Two rows for each range are left: the last document of one meets the first of the next.
     ends = found.where("edge is not null").select("doc_id", "edge", "text")
-    line = Window.orderBy(F.col("doc_id").asc_nulls_first(), "text", "edge")
+    line = Window.orderBy(*order, "edge")
     start = ends.where("edge = 'first'").orderBy(*order).limit(1).select(F.col("text").alias("start"))
     met = ends.withColumn("following", F.lead("text").over(line)).where("edge = 'last'").join(F.broadcast(start))
     rest = met.select("doc_id", "text", F.coalesce("following", "start").alias("following"))
