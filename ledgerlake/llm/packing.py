@@ -111,7 +111,8 @@ def _filler(capacity: int, first: int, last: bool):
         gap = len(filled) - lower_bound(lengths, capacity)
         loose = np.zeros(len(filled), bool)
         if not last:
-            loose[np.argsort(filled, kind="stable")[: 1 + 2 * gap]] = True
+            open_ = min(int((filled < 0.99 * capacity).sum()), len(filled) // 2)
+            loose[np.argsort(filled, kind="stable")[: max(1 + 2 * gap, open_)]] = True
         rows["sequence_id"], rows["offset"], rows["_free"] = (first + key[0] << 32) + sequence, offset, loose[sequence]
         return rows
 
@@ -122,9 +123,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 50_000) -> D
     """Add `sequence_id` and `offset` to rows with a `length` from 1 to `capacity`.
 
     Each round groups at most about `group_size` pieces, certifies groups by
-    `lower_bound` and sets the loosest sequences free for the next round: one
-    of a certified group, and two more for each sequence over the bound.  The
-    last round is the one that fits a single group.  Columns of those two names
+    `lower_bound` and sets the loosest sequences free for the next round: those
+    with over 1 % of room, up to half of them, or two and more for each sequence
+    over the bound.  The last round is the one that fits a single group.  Columns of those two names
     are replaced; an empty table gives an empty result.
     """
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
