@@ -176,21 +176,21 @@ def _merger(borders: list[bytes]):
 
 
 def stretch_hashes(docs: DataFrame, least: int) -> DataFrame:
-    """A row for each stretch listed in `parts`: its hash, place, and whether its repeats are still open."""
+    """A row for each stretch listed in `_parts`: its hash, place, and whether its repeats are still open."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = batch.column(2)
+            parts, texts, docs = (batch.column(c) for c in ("_parts", "text", "_doc"))
             rows = np.flatnonzero(parts.is_valid().to_numpy(zero_copy_only=False))
             out: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(4)]
             for i in rows.tolist():
-                data, at = utf8(batch.column(1).slice(i, 1))
+                data, at = utf8(texts.slice(i, 1))
                 hashed = Hasher(data[at[0] : at[1]])
                 listed = parts[i].values
                 first, count, open_ = (listed.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(3))
                 places = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
                 out[0].append(hashed(places, places + least).view(np.int64))
-                out[1].append(np.full(len(places), batch.column(0)[i].as_py()))
+                out[1].append(np.full(len(places), docs[i].as_py()))
                 out[2].append(places)
                 out[3].append(np.repeat(open_, count))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], names=["stretch", "doc", "at", "open"])
@@ -236,12 +236,12 @@ def remove_repeated_passages(docs: DataFrame, least: int = 200) -> DataFrame:
     Texts count as UTF-8 bytes, null as empty; matches never cross texts, and
     all copies of a passage go.  `kept` may begin or end inside a character.
     Rows that repeat each other count as separate texts.  Columns of the three
-    new names are replaced, all others stay.
+    new names are replaced, and so are `_doc`, `_parts` and `_spans`; all others stay.
     """
     if not PREFIX * 2 <= least <= 255 + PREFIX:
         raise ValueError(f"least must be from {PREFIX * 2} to {255 + PREFIX} bytes")
     bound_batches(docs)
-    columns = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
+    columns = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans", "_doc", "_parts", "_spans")]
     texts = docs.select(F.xxhash64(*[c for c in ("doc_id", "text") if c in columns]).alias("_doc"), *columns)
     slim = texts.select(F.col("_doc").alias("doc"), "text")
     borders = range_borders(docs, least)
@@ -254,8 +254,9 @@ def remove_repeated_passages(docs: DataFrame, least: int = 200) -> DataFrame:
     equal = found.join(units.where("copies > 1").select("same", "whole"), ["same", "whole"])
     spans = equal.select("doc", F.col("first").alias("lo"), (F.col("first") + F.col("count") - 1 + least).alias("hi"))
     open_ = F.struct("one.first", "one.count", (F.col("copies") == 1).cast("long").alias("open"))
-    parts = units.where("variants > 1").select("one.doc", open_.alias("part")).groupBy("doc").agg(F.collect_list("part").alias("parts"))
-    stretches = stretch_hashes(slim.join(parts, "doc", "left"), least)
+    parts = units.where("variants > 1").select("one.doc", open_.alias("part")).groupBy("doc").agg(F.collect_list("part").alias("_parts"))
+    # All columns go along, so that this join and the last one share one shuffle of the texts.
+    stretches = stretch_hashes(texts.join(parts.withColumnRenamed("doc", "_doc"), "_doc", "left"), least)
     again = stretches.withColumn("times", F.count("*").over(Window.partitionBy("stretch"))).where("times > 1 and open = 1")
     spans = spans.union(again.select("doc", F.col("at").alias("lo"), (F.col("at") + least).alias("hi")))
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("lo", "hi")).alias("_spans")).withColumnRenamed("doc", "_doc")
