@@ -166,7 +166,7 @@ def identify(text: Column, parser: CrossParser) -> Column:
         pick = np.full(len(texts), len(own.languages))
         score = np.zeros(len(texts))
         if own.languages:
-            for i, j in blocks(at, 1 << 20):
+            for i, j in blocks(at, 1 << 18):
                 counts, _ = own.phrases(data[at[i] : at[j]], at[i : j + 1] - at[i])
                 pick[i:j] = counts.argmin(1)
                 best = np.sort(counts, axis=1)

@@ -26,7 +26,7 @@ from ledgerlake.llm.shingles import shingle_hashes
 FREQUENCY_BITS = 18  # shingle counts are kept in this many bits' worth of buckets, at any corpus size
 SLICES = 64
 SKETCH = ("s0", "s1", "s2", "s3")
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 HUB_ROUNDS = 3
 
 
@@ -130,14 +130,15 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     # One row for each prefix shingle that at least two different sets share.
     kept = sets.join(classes.select(F.col("first").alias("doc_id"), *same), ["doc_id", *same]).dropDuplicates(["doc_id", *same])
-    single = kept.select("doc_id", "n", *SKETCH, F.posexplode("prefix").alias("place", "shingle"))
+    single = kept.select("doc_id", "n", F.posexplode("prefix").alias("place", "shingle"))
     group = Window.partitionBy("shingle")
     postings = stored(single.withColumn("sharing", F.count("*").over(group)).where("sharing > 1"), "postings")
 
     # The text that shares most is likely to be the one the others were copied from.
     weight = postings.groupBy("doc_id").agg(F.sum("sharing").alias("weight"))
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(weight, "doc_id"), "texts")
-    postings = stored(postings.join(weight, "doc_id"), "postings")
+    # Sketches join the few shared shingles; all prefixes together would move them many times.
+    postings = stored(postings.join(weight, "doc_id").join(sets.select("doc_id", "n", *SKETCH), ["doc_id", "n"]), "postings")
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()

@@ -22,8 +22,8 @@ from pyspark.sql.functions import arrow_udf
 from ledgerlake.llm.common import blocks, bound_batches, mix, stored, utf8
 from ledgerlake.llm.suffix_runs import PREFIX, Hasher, decode, front_code, merge, sample_suffixes
 
-BLOCK = 1 << 20
-RUN_BYTES = 48 << 20  # text whose samples one run holds
+BLOCK = 1 << 18
+RUN_BYTES = 16 << 20  # text whose samples one run holds
 RANGE_BYTES = 24 << 20  # text whose samples one merge gets, on average
 MOST_RANGES = 20_000
 PER_RANGE = 32  # suffixes that are looked at to place each border
