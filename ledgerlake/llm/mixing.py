@@ -22,7 +22,8 @@ BLOCKS = 256  # per source, so that a source of any size is spread over as many
 
 def words(text: Column) -> Column:
     """Tokens of a text, counted as runs of characters other than white space."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    # One character is left of each run, which takes less memory than a list of all runs.
+    return F.coalesce(F.length(F.regexp_replace(text, r"(\S)\S*|\s+", "$1")), F.lit(0)).cast("long")
 
 
 def weights_at(tokens: np.ndarray, exponent: float) -> np.ndarray:
@@ -95,7 +96,8 @@ def mix_sources(docs: DataFrame, most_repeats: float | None = 2.0, target_entrop
     taken = taken.where((F.col("pass") + 1 <= F.col("passes")) | (F.col("before") <= (F.col("passes") - F.col("pass")) * F.col("all")))
     order = Window.partitionBy("_source").orderBy("pass", F.xxhash64("_source", "_block", "pass", F.lit(seed)), "_block")
     schedule = taken.select("_source", "_block", "pass", (F.row_number().over(order) - 1).alias("_rank"), F.count("*").over(Window.partitionBy("_source")).alias("_of"))
-    schedule = schedule.groupBy("_source", "_block").agg(F.collect_list(F.struct("pass", "_rank", "_of")).alias("_turns"))
+    # Stored, its size is known: while it is small, the texts are not shuffled to meet it.
+    schedule = stored(schedule.groupBy("_source", "_block").agg(F.collect_list(F.struct("pass", "_rank", "_of")).alias("_turns")), "schedule")
     within = (F.pmod(F.xxhash64("doc_id", "text", "_turn.pass"), F.lit(1 << 20)) + 0.5) / (1 << 20)
     placed = keyed.join(schedule, ["_source", "_block"]).select(*columns, F.explode("_turns").alias("_turn"))
     return placed.select(*columns, F.col("_turn.pass").alias("pass"), ((F.col("_turn._rank") + within) / F.col("_turn._of")).alias("place"))

@@ -142,6 +142,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+        # Stored, their size is known: while they are few, the texts are not shuffled to meet them.
+        pairs = stored(pairs, "pairs")
         a, b = (texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab")
         return pairs.join(a, "a").join(b, "b").where(similar(F.col("text_a"), F.col("text_b"), words, percent)).select("a", "b")
 

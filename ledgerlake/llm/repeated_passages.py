@@ -221,13 +221,12 @@ def cut_out(text: Column, spans: Column) -> Column:
 
 
 def readable(kept: Column) -> Column:
-    """Bytes as text, without the parts of characters that a cut has left."""
+    """Bytes as text, without the parts of characters that a cut has left.
 
-    @arrow_udf("string")
-    def run(values: pa.Array) -> pa.Array:
-        return pa.array([None if v is None else v.decode(errors="ignore") for v in values.to_pylist()], pa.string())
-
-    return run(kept)
+    Where there are such parts, replacement characters (U+FFFD) of the text go with them.
+    """
+    text = kept.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
 
 
 def remove_repeated_passages(docs: DataFrame, least: int = 200) -> DataFrame:
