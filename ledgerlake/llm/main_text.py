@@ -26,8 +26,11 @@ from ledgerlake.llm.common import bound_batches
 
 # Elements without content, elements whose content is no text, and elements that run inside a line.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("script style noscript template svg head title iframe object canvas".split())
+SILENT = frozenset("script style noscript template svg title iframe object canvas".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
+# Tags that end an svg left open, unless they stand in one of its elements for other content.
+NOT_IN_SVG = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 hr i img li menu meta ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+SVG_CONTENT = frozenset("svg foreignobject desc title".split())
 # An opening tag on the left ends an open element on the right.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -76,7 +79,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("html", -1, frozenset(), 0)]
         self.open = [0]
-        self.silent = ""
+        self.silent: list[str] = []  # the open element without text, and what is open in it
         self.linked = 0
         self.feed(html)
         self.close()
@@ -89,14 +92,19 @@ class PageTree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent:
+            self.end_silent_before(tag)
+        if self.silent:
+            if tag not in VOID:
+                self.silent.append(tag)
             return
         if tag in SILENT:
-            self.silent = tag
+            self.silent = [tag]
         elif tag == "a":
             self.linked += 1
         elif tag == "br" or tag == "hr":
             self.nodes[self.open[-1]].parts.append(" ")
-        if tag in VOID or tag in INLINE or tag in SILENT:
+        # A head needs no node: all it may hold is void or silent, and anything else begins the body.
+        if tag in VOID or tag in INLINE or tag in SILENT or tag == "head":
             return
         # A paragraph ends where the next block begins, whatever is left open in it.
         ends = ENDS.get(tag, set()) | {"p"}
@@ -109,10 +117,26 @@ class PageTree(HTMLParser):
         self.nodes.append(Node(tag, self.open[-1], tokens, len(self.open)))
         self.open.append(len(self.nodes) - 1)
 
+    def end_silent_before(self, tag: str) -> None:
+        """Close what the author left open in front of a tag that can't stand in it."""
+        if tag == "body" and all(self.nodes[k].tag != "body" for k in self.open):
+            self.silent = []
+        elif tag in NOT_IN_SVG:
+            inner = [k for k, t in enumerate(self.silent) if t in SVG_CONTENT]
+            if inner and self.silent[inner[-1]] == "svg":
+                del self.silent[inner[-1] :]
+
     def handle_endtag(self, tag: str) -> None:
+        if tag in self.silent:
+            del self.silent[len(self.silent) - 1 - self.silent[::-1].index(tag) :]
+            return
         if self.silent:
-            self.silent = "" if tag == self.silent else self.silent
-        elif tag == "a":
+            # The end of an element around a silent one ends both; of inline ones, only an svg can be left open in them.
+            around = self.silent[0] == "svg" if tag in INLINE else tag == "head" or any(self.nodes[k].tag == tag for k in self.open[1:])
+            if not around:
+                return
+            self.silent = []
+        if tag == "a":
             self.linked = max(0, self.linked - 1)
         elif tag not in INLINE:
             for k in range(len(self.open) - 1, 0, -1):

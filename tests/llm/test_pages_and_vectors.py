@@ -25,6 +25,24 @@ def test_articles_are_extracted(spark):
     assert got[900]["text"] == got[901]["text"] == "" and got[901]["n_chars"] == 0 and len(got) == len(rows)
 
 
+def test_text_after_elements_left_open_is_read():
+    article = "<article><p>the article</p></article>"
+    pages = [
+        f"<html><head><title>t</title><meta name=a><body>{article}",
+        f"<head><style>p{{}}</style><div>{article}</div>",
+        f"<head><title>t</head><body>{article}</body>",
+        f"<head><noscript><img src=a><body>{article}",
+        f"<body><div><svg><path d=a></div>{article}",
+        f"<body><a href=b><svg><g></a>{article}",
+        f"<body><svg><path d=a><p></p>{article}",
+        f"<body><div><object><div>no</div><canvas>no</div>{article}",
+        f"<body><svg><foreignObject><p>no</p></foreignObject></svg><noscript><p>no</p></noscript>{article}",
+    ]
+    for html in pages:
+        nodes = main_text.PageTree(html).nodes
+        assert main_text.joined_blocks(nodes, [True] * len(nodes)) == "the article", html
+
+
 def test_nearest_codes_equal_brute_force(spark):
     pick = random.Random(2)
     vectors = [(k, [pick.gauss(0, 1) for _ in range(32)]) for k in range(150)] + [(k, [0.5] * 32) for k in range(150, 180)] + [(200, None), (201, [1.0]), (None, [1.0] * 32)]
