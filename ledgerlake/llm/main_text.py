@@ -162,6 +162,7 @@ def features(nodes: list[Node]) -> np.ndarray:
     children: dict[int, list[int]] = {}
     for k, node in enumerate(nodes):
         children.setdefault(node.parent, []).append(k)
+    longest = {parent: max(nodes[k].chars for k in near) for parent, near in children.items()}
     for k, node in enumerate(nodes):
         row = rows[k]
         row[:nt] = [node.tag in words for words in _TAG_SETS]
@@ -171,8 +172,7 @@ def features(nodes: list[Node]) -> np.ndarray:
             row[nt + nk : nt + 2 * nk] = np.maximum(above[nt : nt + nk], above[nt + nk : nt + 2 * nk])
             row[nt + 2 * nk : nt + 2 * nk + 3] = np.maximum(above[nt + 2 * nk : nt + 2 * nk + 3], above[[4, 5, 0]])
         near = children[node.parent]
-        longest = max(nodes[s].chars for s in (near if len(near) < 50 else near[:50] + [k]))
-        row[nt + 2 * nk + 3 :] = (node.depth, node.chars, node.links / max(1, node.chars), node.chars / node.elements, node.chars / total, len(near), (k - near[0]) / max(1, near[-1] - near[0]), node.chars / max(1, longest), node.commas / max(1, node.chars))
+        row[nt + 2 * nk + 3 :] = (node.depth, node.chars, node.links / max(1, node.chars), node.chars / node.elements, node.chars / total, len(near), (k - near[0]) / max(1, near[-1] - near[0]), node.chars / max(1, longest[node.parent]), node.commas / max(1, node.chars))
     return rows
 
 

@@ -43,6 +43,12 @@ def test_text_after_elements_left_open_is_read():
         assert main_text.joined_blocks(nodes, [True] * len(nodes)) == "the article", html
 
 
+def test_longest_sibling_counts_all_siblings():
+    nodes = main_text.PageTree("<div>" + "<p>short</p>" * 70 + f"<p>{'long' * 25}</p></div>").nodes
+    column = main_text.features(nodes)[:, main_text.FEATURES.index("longest_sibling")]
+    assert abs(column[2] - 0.05) < 1e-6 and abs(column[-2] - 0.05) < 1e-6 and column[-1] == 1
+
+
 def test_nearest_codes_equal_brute_force(spark):
     pick = random.Random(2)
     vectors = [(k, [pick.gauss(0, 1) for _ in range(32)]) for k in range(150)] + [(k, [0.5] * 32) for k in range(150, 180)] + [(200, None), (201, [1.0]), (None, [1.0] * 32)]
