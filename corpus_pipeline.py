@@ -19,14 +19,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id stays; repeated rows stay once.
+    """Of each group of near copies one row stays, the one with the smallest id; rows without an id come last.
 
-    Rows without an id can't be told apart by one, so all of them stay.
+    Rows are told apart by all their columns, so ids may be missing or repeated.
     """
-    groups = near_duplicates.group_near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    one = docs.select(*COLUMNS).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return one.union(docs.where("doc_id is null").select(*COLUMNS))
+    # The hash skips nulls, so it also needs to know where they are.
+    row = F.xxhash64(*COLUMNS, *[F.col(c).isNull() for c in COLUMNS])
+    rows = stored(docs.select(*COLUMNS).distinct().withColumn("_row", row), "rows")
+    groups = near_duplicates.group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,12 +10,23 @@ import corpus_pipeline
 from ledgerlake.llm import mixing, repeated_passages
 
 
+def documents(spark, rows):
+    return spark.createDataFrame([(i, t, lang, None, None) for i, t, lang in rows], "doc_id long, text string, lang string, source string, n_chars long")
+
+
 def test_one_near_duplicate_stays_and_nothing_else_goes(spark):
     text = " ".join(f"word{k}" for k in range(60))
-    rows = [(1, text), (2, text), (3, f"{text} more"), (4, "another text"), (4, "another text"), (5, "first of two"), (5, "quite a different second one"), (6, None), (None, text), (None, "no id")]
-    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
-    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
-    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[3], *rows[5:]])
+    rows = [(1, text), (2, text), (3, f"{text} more"), (None, text), (4, "another text"), (4, "another text"), (5, "first of two"), (5, "quite a different second one"), (6, None), (None, "no id")]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(spark, [(*r, None) for r in rows]), "").select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], *rows[5:]])
+
+
+def test_copies_without_or_with_equal_ids_leave_one_text(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(80)) for x in ("stone", "river", "boat"))
+    rows = [(None, a, "en"), (None, a, "en"), (None, a, "de"), (7, b, None), (7, f"{b} more", None), (None, c, None), (8, c, None)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, documents(spark, rows), "")
+    texts = [r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()]
+    assert len(texts) == 3 and {t.removesuffix(" more") for t in texts} == {a, b, c}
 
 
 def test_cut_bytes_become_text(spark):
