@@ -12,10 +12,13 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set `lang` to the predicted language; documents without any letter go."""
+    """Set `lang` to the predicted language; documents without any letter go.
+
+    If no document has a language to learn from, all others stay as `und`.
+    """
     parser = language.fit(docs)
-    found = docs.withColumn("lang", language.identify(F.col("text"), parser)["lang_pred"])
-    return found.where(F.col("lang") != language.UNKNOWN).select(*COLUMNS)
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    return lettered.withColumn("lang", language.identify(F.col("text"), parser)["lang_pred"]).select(*COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,11 +29,15 @@ PARSE_BLOCK = 256
 def sample_texts(labelled: DataFrame, rows: int, longest: int) -> DataFrame:
     """At most `rows` texts of each language, picked by the hash of their text.
 
-    Texts over `longest` characters are not sampled, so that no single one fills the sample.
+    Of a text over `longest` characters, so many from its first letter on are
+    taken, so that no single one fills the sample.
     """
-    fit = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= longest))
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    return fit.select("lang", "text").withColumn("_n", F.row_number().over(pick)).where(F.col("_n") <= rows).drop("_n")
+    fit = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    excerpt = F.substring(F.regexp_replace("text", r"^\P{L}++", ""), 1, longest)
+    part = F.when(F.length("text") <= longest, F.col("text")).otherwise(excerpt)
+    pick = Window.partitionBy("lang").orderBy("_hash", "text")
+    found = fit.select("lang", part.alias("text"), F.xxhash64("text").alias("_hash"))
+    return found.withColumn("_n", F.row_number().over(pick)).where(F.col("_n") <= rows).select("lang", "text")
 
 
 def suffix_automaton(text: bytes) -> list[dict[int, int]]:

@@ -29,6 +29,12 @@ def test_copies_without_or_with_equal_ids_leave_one_text(spark):
     assert len(texts) == 3 and {t.removesuffix(" more") for t in texts} == {a, b, c}
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "x" * 9000, None), (3, "123 ...", None), (4, "", None), (5, None, None)]
+    found = corpus_pipeline.identify_language(spark, documents(spark, rows), "")
+    assert {(r["doc_id"], r["lang"]) for r in found.collect()} == {(1, "und"), (2, "und")}
+
+
 def test_cut_bytes_become_text(spark):
     cases = [("aé".encode()[:-1] + b"b", "ab"), ("é�".encode(), "é�"), (b"\xa9ok", "ok"), (b"", ""), (None, None)]
     values = spark.createDataFrame([(k, v and bytearray(v)) if v else (k, v) for k, (v, _) in enumerate(cases)], "k int, kept binary")

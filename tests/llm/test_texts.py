@@ -172,6 +172,14 @@ def test_fingerprints_follow_the_text(docs, texts):
     assert by_id[5]["near_edited"] > by_id[5]["near_next"]
 
 
+def test_language_with_only_long_texts_is_learned(spark):
+    long = "1 " * 5000 + "der Fluss trägt kleine Boote an alten Häusern vorbei " * 300
+    rows = [(1, "the river carries small boats past old houses " * 5, "en"), (2, long, "de")]
+    parser = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    probe = spark.createDataFrame([("alte Boote an kleinen Häusern",), ("old boats past the small river",)], "text string")
+    assert [r[0] for r in probe.select(language.identify(probe["text"], parser)["lang_pred"]).collect()] == ["de", "en"]
+
+
 def test_license_lines(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "licensed under the apache license version 2.0"), (3, None), (4, ""), (5, "The licence of a driver was released under a stone."), (6, "...")]
     got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
