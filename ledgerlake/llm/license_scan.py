@@ -1,20 +1,24 @@
-"""Licence notices in texts, by the Dice coefficient of word bigrams.
+"""Licences and licence notices in texts, by the Dice coefficient of word bigrams.
 
-Each line, and each text as a whole, is normalised to lower-case words and
-compared with the licence templates of a similar size: two sets can only reach
-the threshold if their sizes differ by a bounded factor.
+Each licence template is compared with windows of about its own size that start
+where one of its bigrams occurs, whatever lines they span.  A text can only hold
+such a window if it has most of the template's bigrams, so few texts are searched.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.common import stored
 from ledgerlake.llm.license_texts import LICENSES
 
+WIDTHS = 7  # window sizes tried for each template, from the smallest to the largest that can match
+
 
 def words_of(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
@@ -22,9 +26,9 @@ def words_of(text: Column) -> Column:
 
 
 def bigrams(words: Column) -> Column:
-    """The set of neighbouring word pairs; a single word counts as one."""
+    """Neighbouring word pairs in text order; a single word counts as one."""
     pairs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.when(F.size(words) > 1, pairs).otherwise(words))
+    return F.when(F.size(words) > 1, pairs).otherwise(words)
 
 
 def once(value: Column) -> Column:
@@ -32,37 +36,71 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _bigrams_of(text: str) -> set[str]:
+def _bigrams_of(text: str) -> list[str]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return {f"{a} {b}" for a, b in zip(words, words[1:])} or set(words)
+    return [f"{a} {b}" for a, b in zip(words, words[1:])] or words
+
+
+def _widths(length: int, low: float) -> list[int]:
+    steps = [low ** (1 - 2 * k / (WIDTHS - 1)) for k in range(WIDTHS)]
+    return sorted({max(1, math.ceil(length * s - 1e-9)) for s in steps} | {length})
 
 
 def scan_licenses(docs: DataFrame, licenses: Mapping[str, Sequence[str]] = LICENSES, threshold: float = 0.8) -> DataFrame:
-    """doc_id, line, license and dice of every line that matches a licence, best template only.
+    """doc_id, line, license and dice of every licence or notice found; `line`, from 1, is where it starts.
 
-    `line` counts from 1; 0 stands for the whole text of several lines.  Of
-    equally good licences the first by name wins.  Texts that are null, empty
-    or without words match nothing; a repeated row gives repeated matches.
+    Of matches that overlap the one that shares most bigrams stays, then the
+    closest, then the first by name.  Texts that are null, empty or without
+    words match nothing; a repeated row gives repeated matches.
     """
-    templates = sorted((name, sorted(_bigrams_of(text))) for name, texts in licenses.items() for text in texts)
-    low, high = threshold / (2 - threshold), (2 - threshold) / threshold
-    sizes = [len(grams) for _, grams in templates]
-    lines = F.split("text", r"\r\n|\n|\r")
-    whole = F.when(F.size(lines) > 1, F.col("text"))
-    parts = docs.select("doc_id", F.posexplode(F.concat(F.array(whole), lines)).alias("line", "part")).where("part is not null")
-    worded = parts.select("doc_id", "line", once(words_of(F.col("part"))).alias("words")).where(F.size("words") > 0)
-    sets = worded.select("doc_id", "line", once(bigrams(F.col("words"))).alias("grams"))
-    sets = sets.where(F.size("grams").between(int(low * min(sizes)), int(high * max(sizes)) + 1))
-    # At the threshold a template of the smallest size that is allowed shares this part of a line's bigrams.
-    known = F.array(*map(F.lit, sorted({gram for _, grams in templates for gram in grams})))
-    sets = sets.where(F.size(F.array_intersect("grams", known)) >= threshold * (1 + low) / 2 * F.size("grams") - 1e-9)
-
-    def score(name: str, grams: list[str]) -> Column:
-        size = F.size("grams")
-        both = F.size(F.array_intersect("grams", F.array(*map(F.lit, grams))))
-        dice = F.when(size.between(low * len(grams), high * len(grams)), 2 * both / (size + len(grams))).otherwise(0.0)
-        return F.struct(dice.alias("dice"), F.lit(name).alias("license"))
-
-    scored = sets.select("doc_id", "line", once(F.array(*[score(*t) for t in templates])).alias("scores"))
-    top = F.aggregate("scores", F.element_at("scores", 1), lambda a, b: F.when(b["dice"] > a["dice"], b).otherwise(a))
-    return scored.select("doc_id", "line", once(top).alias("best")).where(F.col("best.dice") >= threshold).select("doc_id", "line", "best.license", "best.dice")
+    spark = docs.sparkSession
+    low = threshold / (2 - threshold)  # the part of a template's bigrams that a match has at least
+    templates = [(name, grams, sorted(set(grams))) for name, texts in sorted(licenses.items()) for grams in map(_bigrams_of, texts)]
+
+    # Texts that have enough of a template's bigrams anywhere, with the numbers of these templates.
+    sets = docs.select("doc_id", "text", once(F.array_distinct(bigrams(words_of(F.col("text"))))).alias("grams")).where(F.size("grams") > 0)
+
+    def likely(k: int, own: list[str]) -> Column:
+        least = math.ceil(low * len(own) - 1e-9)
+        enough = (F.size("grams") >= least) & (F.size(F.array_intersect("grams", F.array(*map(F.lit, own)))) >= least)
+        return F.when(enough, F.lit(k))
+
+    found = sets.select("doc_id", "text", once(F.array_compact(F.array(*[likely(k, own) for k, (*_, own) in enumerate(templates)]))).alias("likely"))
+    texts = stored(found.where(F.size("likely") > 0).withColumn("row", F.monotonically_increasing_id()), "licensed")
+
+    # Every bigram with its place, its line and the place where it occurred last.
+    lines = F.transform(F.split("text", r"\r\n|\n|\r"), lambda part, k: F.transform(words_of(part), lambda w: F.struct(w.alias("word"), (k + 1).alias("line"))))
+    worded = texts.select("row", "likely", once(F.flatten(lines)).alias("words"))
+    pairs = worded.select("row", "likely", F.posexplode(F.arrays_zip(bigrams(F.col("words.word")).alias("gram"), F.col("words.line").alias("line"))).alias("at", "pair"))
+    pairs = pairs.select("row", "likely", "at", "pair.gram", "pair.line").where("gram is not null")
+    pairs = pairs.withColumn("last", F.coalesce(F.lag("at").over(Window.partitionBy("row", "gram").orderBy("at")), F.lit(-1)))
+
+    sizes = spark.createDataFrame([(k, name, len(own), _widths(len(grams), low)) for k, (name, grams, own) in enumerate(templates)], "k int, license string, n int, widths array<int>")
+    known = spark.createDataFrame([(k, gram, 1) for k, (*_, own) in enumerate(templates) for gram in own], "k int, gram string, hit int")
+    tried = pairs.withColumn("k", F.explode("likely")).join(F.broadcast(known), ["k", "gram"], "left").fillna(0, ["hit"])
+    tried = tried.join(F.broadcast(sizes), "k").withColumn("width", F.explode("widths"))
+
+    # A bigram is new to the windows that start after its last place and reach it; sums of these changes
+    # give the different bigrams of each window, and those it shares with the template.
+    def change(at: Column, step: int, line: Column) -> Column:
+        return F.struct(at.cast("int").alias("start"), F.lit(step).alias("all"), (F.col("hit") * step).alias("shared"), line.cast("int").alias("line"))
+
+    nowhere = F.lit(None)
+    changes = F.array(
+        change(F.greatest(F.col("last") + 1, F.col("at") - F.col("width") + 1), 1, nowhere),
+        change(F.col("at") + 1, -1, nowhere),
+        change(F.col("at"), 0, F.when(F.col("hit") == 1, F.col("line"))),
+    )
+    upto = Window.partitionBy("row", "k", "width").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    windows = tried.select("row", "k", "license", "n", "width", F.inline(changes))
+    windows = windows.withColumn("all", F.sum("all").over(upto)).withColumn("shared", F.sum("shared").over(upto)).where("line is not null")
+    windows = windows.withColumn("dice", 2 * F.col("shared") / (F.col("all") + F.col("n"))).where(F.col("dice") >= threshold)
+
+    match = F.struct((-F.col("shared")).alias("shared"), (-F.col("dice")).alias("dice"), "license", "start", (F.col("start") + F.col("width")).alias("end"), "line")
+    ranked = windows.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+
+    def add(kept: Column, new: Column) -> Column:
+        return F.when(F.exists(kept, lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"])), kept).otherwise(F.concat(kept, F.array(new)))
+
+    best = ranked.select("row", F.explode(F.aggregate("matches", F.slice("matches", 1, 1), add)).alias("best"))
+    return texts.select("row", "doc_id").join(best, "row").select("doc_id", "best.line", "best.license", (-F.col("best.dice")).alias("dice"))

@@ -1,4 +1,9 @@
-"""Wording of common licences and licence notices, as their authors publish it."""
+"""Wording of common licences and licence notices, as their authors publish it.
+
+Whole licences are in the folder `licenses`, in files that start with their name.
+"""
+
+from pathlib import Path
 
 LICENSES = {
     "MIT": [
@@ -41,3 +46,7 @@ LICENSES = {
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
     "All rights reserved": ["All rights reserved."],
 }
+
+for _file in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
+    _name = next(name for name in LICENSES if _file.name.startswith(f"{name}."))
+    LICENSES[_name].append(_file.read_text(encoding="utf-8"))

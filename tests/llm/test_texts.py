@@ -186,6 +186,15 @@ def test_license_lines(spark):
     assert {(r["doc_id"], r["line"], r["license"]) for r in got.collect()} == {(1, 2, "MIT"), (2, 1, "Apache-2.0")}
 
 
+def test_whole_wrapped_and_inner_licenses(spark):
+    whole = {name: texts[-1] for name, texts in license_scan.LICENSES.items() if name in ("MIT", "BSD", "ISC", "Apache-2.0")}
+    rows = [(k, f"{invented(k, 40)}\n{text}\n{invented(k + 50, 300)}") for k, text in enumerate(whole.values())]
+    rows += [(10, "Copyright 2024 Example Ltd. All rights reserved."), (11, "x\n# Licensed under the Apache\n# License, Version 2.0.\ny"), (12, "Licensed under CC BY-SA 4.0. Some words between. All rights reserved.")]
+    got = {(r["doc_id"], r["line"], r["license"]) for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {(i, name) for i, _, name in got if i < 10} == set(enumerate(whole))
+    assert {r for r in got if r[0] >= 10} == {(10, 1, "All rights reserved"), (11, 2, "Apache-2.0"), (12, 1, "CC-BY-SA-4.0"), (12, 1, "All rights reserved")}
+
+
 def test_empty_tables(spark):
     none, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, toxic int")
     for result in (
