@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
+    byte_tokens,
     fingerprints,
     hamming,
+    infilling,
     language,
     license_scan,
     main_text,
@@ -14,6 +17,7 @@ from ledgerlake.llm import (
     near_duplicates,
     packing,
     repeated_passages,
+    resampling,
     toxicity,
 )
 from ledgerlake.llm.common import read_table
@@ -68,3 +72,23 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours, by binary code, of every vector whose id is divisible by 50."""
     return hamming.nearest_vectors(read_table(spark, folder, "embeddings"), k=10, every=50)
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the fill-in-the-middle form of each document, and of the text restored from it."""
+    cut = infilling.infill_documents(read_table(spark, folder, "documents"), seed=42, infill_percent=50, suffix_first_percent=80)
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256")]
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-level BPE ids, and the digest of the bytes decoded from them."""
+    tokens = byte_tokens.encode_documents(read_table(spark, folder, "documents"))
+    digests = [F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark."""
+    docs, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return resampling.resample_documents(docs, target, percent=10, most_words=1, buckets=10_000, least_words=20, seed=2024)
