@@ -30,7 +30,7 @@ def invented(seed: int) -> str:
 
 @pytest.fixture(scope="module")
 def texts() -> list[tuple[int | None, str | None]]:
-    rows = [*enumerate(ODD), *((100 + k, invented(k)) for k in range(150)), (500, "several megabytes of text, " * 150_000)]
+    rows = [*enumerate(ODD), *((100 + k, invented(k)) for k in range(150)), (500, "megabytes of text, " * 60_000)]
     return [*rows, rows[40], (None, invented(7))]
 
 
@@ -86,6 +86,10 @@ def test_merging_takes_the_leftmost_of_equal_pairs():
     assert byte_tokens.merge(b"aaaaa", ranks) == [2, 2, 0]
     assert byte_tokens.merge(b"baab", ranks) == [1, 4]
     assert byte_tokens.merge(b"b", ranks) == [1]
+    letters = np.zeros(256, int)
+    letters[ord("b")] = 1
+    pieces = [b"b", b"aaab", b"ab", b"aaaaa", b"baab", b"a" * 31, b"abaabaaab"]
+    assert byte_tokens.merge_side_by_side(pieces, letters, byte_tokens.PairRanks(ranks)) == [byte_tokens.merge(x, ranks) for x in pieces]
 
 
 @pytest.mark.parametrize("most_words", [1, 3])
