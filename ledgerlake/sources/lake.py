@@ -61,8 +61,25 @@ class Lake:
         stored = self.spark.read.schema(df.schema).parquet(path)
         return stored.select(*df.columns)
 
-    def read(self, namespace: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(namespace, table))
+    def replace_partitions(self, df: DataFrame, namespace: str, table: str, column: str) -> None:
+        """Store rows by the values of `column`, in place of what was stored under these values.
+
+        Other partitions stay as they are; the table is created if it is missing.
+        The rows may come from the table itself, since files are swapped last.
+        """
+        # Rows of one value share few files, but a value with very many rows is still split.
+        dealt = df.hint("rebalance", F.col(column))
+        writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+        writer.partitionBy(column).parquet(self.path(namespace, table))
+        session.release_kept()
+
+    def append(self, df: DataFrame, namespace: str, table: str) -> None:
+        df.write.mode("append").option("compression", "zstd").parquet(self.path(namespace, table))
+
+    def read(self, namespace: str, table: str, schema: str | None = None) -> DataFrame:
+        """A stored table; `schema` is needed only for one that may have no file yet."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(namespace, table))
 
     def exists(self, namespace: str, table: str) -> bool:
         return path_exists(self.spark, self.path(namespace, table))
