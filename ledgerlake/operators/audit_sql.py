@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the operations-log queries."""
 
+from ledgerlake.operators.audit import HINTS, OTHER_HINT
+
 _RECENT = """
 SELECT run_id, env, status, started_at, finished_at,
        CAST(round(CAST(CAST(duration_s AS VARCHAR) AS DECIMAL(38,10)), 1) AS DOUBLE) AS duration_s,
@@ -50,9 +52,11 @@ SELECT c.run_id, c.counts, CAST(len(l.failures) AS BIGINT) AS n_failures, l.fail
        l.failures[1:10] AS first_failures, l.warnings
 FROM counts c JOIN lines l USING (run_id)"""
 
+_HINTS = " ".join("WHEN '{}' THEN '{}'".format(step, text.replace("'", "''")) for step, text in HINTS.items()) + " ELSE '{}'".format(OTHER_HINT.replace("'", "''"))
+
 ALERT_EVENTS_SQL = f"""
 WITH log AS (SELECT DISTINCT * FROM run_log),
-runs AS (SELECT run_id, env, status, duration_s FROM log WHERE step = 'pipeline'),
+runs AS (SELECT run_id, env, status, epoch_us(finished_at) - epoch_us(started_at) AS us FROM log WHERE step = 'pipeline'),
 steps AS (SELECT * FROM log WHERE step <> 'pipeline'),
 failed AS (
   SELECT run_id, arg_min({{'step': step, 'msg': error_message}}, started_at) AS f
@@ -64,7 +68,7 @@ lists AS (
   FROM steps GROUP BY run_id)
 SELECT r.run_id, 'critical' AS severity, r.env, f.f.step AS step, f.f.msg AS message,
        coalesce(l.done, CAST([] AS VARCHAR[])) AS completed,
-       CAST(NULL AS VARCHAR) AS hint
+       CASE f.f.step {_HINTS} END AS hint
 FROM runs r LEFT JOIN failed f USING (run_id) LEFT JOIN lists l USING (run_id)
 WHERE r.status = 'failed'
 UNION ALL
@@ -74,10 +78,8 @@ FROM check_results c JOIN runs r ON r.run_id = c.run_id
 WHERE r.status = 'success' AND c.status = 'warn'
 UNION ALL
 SELECT r.run_id, 'info', r.env, CAST(NULL AS VARCHAR),
-       CASE WHEN r.duration_s IS NULL
-            THEN printf('Steps run: %d', len(coalesce(l.all_steps, CAST([] AS VARCHAR[]))))
-            ELSE printf('Steps run: %d, seconds: %.0f', len(coalesce(l.all_steps, CAST([] AS VARCHAR[]))),
-                        round(r.duration_s, 0)) END,
+       printf('All %d steps completed in %ds.', len(coalesce(l.all_steps, CAST([] AS VARCHAR[]))),
+              CAST(round_even(r.us / 1000000.0, 0) AS BIGINT)),
        coalesce(l.all_steps, CAST([] AS VARCHAR[])), CAST(NULL AS VARCHAR)
 FROM runs r LEFT JOIN lists l USING (run_id)
 WHERE r.status = 'success'"""

@@ -155,26 +155,57 @@ def check_unique_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return _union_all(parts)
 
 
-def check_model_values(
-    silver: DataFrame, fx: DataFrame, dim_txn_type: DataFrame, fact: DataFrame
-) -> DataFrame:
-    """(table_name, column_name, value, n) for values outside the accepted lists."""
-    specs = [
-        ("transactions", silver, "txn_type", settings.TXN_TYPES),
-        ("transactions", silver, "receiver_type", ("customer", "merchant")),
-        ("fx_rates", fx, "quote_currency", settings.QUOTE_CURRENCIES),
-        ("dim_txn_type", dim_txn_type, "direction", ("in", "out")),
-        ("fact_transactions", fact, "rule_outcome", settings.RULE_OUTCOMES),
-    ]
+# Accepted values: table, column, list.
+ACCEPTED_VALUES = (
+    ("transactions", "txn_type", settings.TXN_TYPES),
+    ("transactions", "receiver_type", ("customer", "merchant")),
+    ("fx_rates", "quote_currency", settings.QUOTE_CURRENCIES),
+    ("dim_txn_type", "direction", ("in", "out")),
+    ("fact_transactions", "rule_outcome", settings.RULE_OUTCOMES),
+)
+
+
+def check_table_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, value, n) for values outside the accepted lists of the given tables."""
     parts = [
-        check_accepted_values(df, column, values).select(
+        check_accepted_values(tables[table], column, values).select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "n"
         )
-        for table, df, column, values in specs
+        for table, column, values in ACCEPTED_VALUES
+        if table in tables
     ]
     return _union_all(parts)
 
 
+def check_model_values(
+    silver: DataFrame, fx: DataFrame, dim_txn_type: DataFrame, fact: DataFrame
+) -> DataFrame:
+    """(table_name, column_name, value, n) for values outside the accepted lists."""
+    return check_table_values(
+        {"transactions": silver, "fx_rates": fx, "dim_txn_type": dim_txn_type, "fact_transactions": fact}
+    )
+
+
+# Columns of gold and restricted tables that reports rely on.
+GOLD_REQUIRED = {
+    "dim_date": ("date_key",),
+    "dim_txn_type": ("txn_type",),
+    "fact_transactions": ("txn_id", "event_date", "eur_usd_rate", "amount_usd"),
+    "agg_daily_fraud": ("event_date",),
+    "agg_rule_performance": ("week_start",),
+    "rpt_suspicious_transactions": ("txn_id", "sender_customer_id"),
+}
+
+
+def check_gold_not_null(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, n) for each required column that is NULL in n rows, one pass a table."""
+    parts = []
+    for name, df in tables.items():
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in GOLD_REQUIRED[name]])
+        parts.append(counts.unpivot([], [*GOLD_REQUIRED[name]], "column_name", "n").select(F.lit(name).alias("table_name"), "column_name", "n"))
+    return _union_all(parts).where("n > 0")
+
+
 def check_amount_range(
     silver: DataFrame,
     lo: str = settings.AMOUNT_MIN,

@@ -153,3 +153,23 @@ CHECK_FLAG_RULE_SQL = over_models(
 SELECT txn_id, txn_type, amount_eur FROM silver
 WHERE is_flagged AND (txn_type <> 'TRANSFER' OR amount_eur <= 200000)"""
 )
+
+
+def _nulls(table_name: str, source: str, *columns: str) -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{table_name}' AS table_name, '{c}' AS column_name, count(*) AS n FROM {source} WHERE {c} IS NULL" for c in columns)
+
+
+CHECK_GOLD_NOT_NULL_SQL = over_models(
+    "SELECT * FROM ("
+    + "\nUNION ALL\n".join(
+        [
+            _nulls("dim_date", "dim_date", "date_key"),
+            _nulls("dim_txn_type", "dim_txn_type", "txn_type"),
+            _nulls("fact_transactions", "fact", "txn_id", "event_date", "eur_usd_rate", "amount_usd"),
+            _nulls("agg_daily_fraud", "agg_daily_fraud", "event_date"),
+            _nulls("agg_rule_performance", "agg_rule_performance", "week_start"),
+            _nulls("rpt_suspicious_transactions", "suspicious_report", "txn_id", "sender_customer_id"),
+        ]
+    )
+    + ") WHERE n > 0"
+)

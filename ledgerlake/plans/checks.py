@@ -86,3 +86,18 @@ def check_fx_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def check_flag_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Warning: flagged transactions outside the known rule (TRANSFER above 200,000 EUR)."""
     return quality.check_flag_rule(Models(spark, folder).silver)
+
+
+def check_gold_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Required gold columns that hold NULLs, such as a missing USD rate or customer ID."""
+    m = Models(spark, folder)
+    return quality.check_gold_not_null(
+        {
+            "dim_date": m.dim_date,
+            "dim_txn_type": m.dim_txn_type,
+            "fact_transactions": m.fact,
+            "agg_daily_fraud": m.agg_daily_fraud,
+            "agg_rule_performance": m.agg_rule_performance,
+            "rpt_suspicious_transactions": m.suspicious_report,
+        }
+    )

@@ -1,6 +1,8 @@
 """Dashboard jobs of the Risk, Finance and Operations pages.
 
-Date-range parameters default to the calendar dimension's first and last
+The Risk and Finance jobs take a folder of landed tables, from which they
+build what they show, or the lake's `Published` tables, from which they only
+read.  Date-range parameters default to the calendar dimension's first and last
 day.  The page views return every panel of a page together as
 (panel, row) pairs, each row as JSON text.
 """
@@ -14,10 +16,15 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import audit, reports
 from ledgerlake.plans.models import Models
+from ledgerlake.plans.published import Published
 from ledgerlake.sources import tables
 from ledgerlake.sources.lake import Lake
 
 
+def _models(spark: SparkSession, folder: str | Models) -> Models:
+    return folder if isinstance(folder, Models) else Models(spark, folder)
+
+
 def _bounds(m: Models, start, end) -> tuple[dt.date, dt.date]:
     if start is not None and end is not None:
         return start, end
@@ -25,40 +32,40 @@ def _bounds(m: Models, start, end) -> tuple[dt.date, dt.date]:
     return (start if start is not None else lo), (end if end is not None else hi)
 
 
-def risk_kpis(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+def risk_kpis(spark: SparkSession, folder: str | Models, start=None, end=None) -> DataFrame:
     """Risk headline figures for a date range."""
-    m = Models(spark, folder)
+    m = _models(spark, folder)
     s, e = _bounds(m, start, end)
     return reports.risk_kpis(m.fact, s, e)
 
 
-def fraud_rate_by_type(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+def fraud_rate_by_type(spark: SparkSession, folder: str | Models, start=None, end=None) -> DataFrame:
     """Fraud rate by count and value for the types that can be fraud."""
-    m = Models(spark, folder)
+    m = _models(spark, folder)
     s, e = _bounds(m, start, end)
     return reports.fraud_rate_by_type(m.agg_daily_by_type, m.dim_txn_type, s, e)
 
 
-def unpivot_fraud_rates(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+def unpivot_fraud_rates(spark: SparkSession, folder: str | Models, start=None, end=None) -> DataFrame:
     """By-type fraud rates in long form for charting."""
     return reports.unpivot_fraud_rates(fraud_rate_by_type(spark, folder, start, end))
 
 
-def finance_kpis(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+def finance_kpis(spark: SparkSession, folder: str | Models, start=None, end=None) -> DataFrame:
     """Finance headline totals for a date range."""
-    m = Models(spark, folder)
+    m = _models(spark, folder)
     s, e = _bounds(m, start, end)
     return reports.finance_kpis(m.agg_daily_by_type, m.agg_daily_fraud, s, e)
 
 
-def monthly_summary(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+def monthly_summary(spark: SparkSession, folder: str | Models, start=None, end=None) -> DataFrame:
     """Monthly totals per transaction type."""
-    m = Models(spark, folder)
+    m = _models(spark, folder)
     s, e = _bounds(m, start, end)
     return reports.monthly_summary(m.agg_daily_by_type, s, e)
 
 
-def export_monthly_summary_csv(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+def export_monthly_summary_csv(spark: SparkSession, folder: str | Models, start=None, end=None) -> DataFrame:
     """Write the monthly summary as a CSV folder with a header and return the rows read back."""
     from ledgerlake.sources.files import export_csv
 
@@ -67,50 +74,52 @@ def export_monthly_summary_csv(spark: SparkSession, folder: str, start=None, end
     return export_csv(summary, target)
 
 
-def date_bounds_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def date_bounds_freshness(spark: SparkSession, folder: str | Models) -> DataFrame:
     """Selectable date range of the dashboards and the latest day with data."""
-    m = Models(spark, folder)
+    m = _models(spark, folder)
     return reports.date_bounds_freshness(m.dim_date, m.fact)
 
 
-def weekly_rule_series(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_rule_series(spark: SparkSession, folder: str | Models) -> DataFrame:
     """Weekly rule outcomes and rates for the catch-rate chart."""
-    return reports.weekly_rule_series(Models(spark, folder).agg_rule_performance)
+    return reports.weekly_rule_series(_models(spark, folder).agg_rule_performance)
 
 
-def daily_fraud_series(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+def daily_fraud_series(spark: SparkSession, folder: str | Models, start=None, end=None) -> DataFrame:
     """Daily fraud count and EUR lost in millions."""
-    m = Models(spark, folder)
+    m = _models(spark, folder)
     s, e = _bounds(m, start, end)
     return reports.daily_fraud_series(m.agg_daily_fraud, s, e)
 
 
 def daily_volume_series(
-    spark: SparkSession, folder: str, measure: str = "eur_m", start=None, end=None
+    spark: SparkSession, folder: str | Models, measure: str = "eur_m", start=None, end=None
 ) -> DataFrame:
     """Daily volume per type in one measure."""
-    m = Models(spark, folder)
+    m = _models(spark, folder)
     s, e = _bounds(m, start, end)
     return reports.daily_volume_series(m.agg_daily_by_type, measure, s, e)
 
 
 def pivot_daily_volume(
-    spark: SparkSession, folder: str, measure: str = "eur_m", start=None, end=None
+    spark: SparkSession, folder: str | Models, measure: str = "eur_m", start=None, end=None
 ) -> DataFrame:
     """Daily volume with one column per transaction type."""
     return reports.pivot_daily_volume(daily_volume_series(spark, folder, measure, start, end))
 
 
-def _stored_report(spark: SparkSession, folder: str) -> DataFrame:
-    m = Models(spark, folder)
+def _stored_report(spark: SparkSession, folder: str | Models) -> DataFrame:
+    m = _models(spark, folder)
+    if isinstance(m, Published):
+        return m.suspicious_report
     return Lake.for_run(spark, "suspicious_report").materialize(
         m.suspicious_report, "pii", "rpt_suspicious_transactions"
     )
 
 
-def review_dates(spark: SparkSession, folder: str) -> DataFrame:
+def review_dates(spark: SparkSession, folder: str | Models) -> DataFrame:
     """Distinct review dates, newest first."""
-    return reports.review_dates(Models(spark, folder).suspicious_report)
+    return reports.review_dates(_models(spark, folder).suspicious_report)
 
 
 def latest_review_date(report: DataFrame):
@@ -119,7 +128,7 @@ def latest_review_date(report: DataFrame):
     return row["d"] if row else None
 
 
-def morning_review_list(spark: SparkSession, folder: str, review_date=None) -> DataFrame:
+def morning_review_list(spark: SparkSession, folder: str | Models, review_date=None) -> DataFrame:
     """One review day's suspicious transactions in rank order; defaults to the newest day."""
     report = _stored_report(spark, folder)
     day = review_date if review_date is not None else latest_review_date(report)
@@ -134,9 +143,9 @@ def _panels(parts: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def risk_dashboard_view(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+def risk_dashboard_view(spark: SparkSession, folder: str | Models, start=None, end=None) -> DataFrame:
     """The Risk page: headline figures, rates by type, weekly series, daily series and review list."""
-    m = Models(spark, folder)
+    m = _models(spark, folder)
     s, e = _bounds(m, start, end)
     report = _stored_report(spark, folder)
     day = latest_review_date(report)
@@ -152,9 +161,9 @@ def risk_dashboard_view(spark: SparkSession, folder: str, start=None, end=None)
     )
 
 
-def finance_dashboard_view(spark: SparkSession, folder: str, start=None, end=None, measure="eur_m") -> DataFrame:
+def finance_dashboard_view(spark: SparkSession, folder: str | Models, start=None, end=None, measure="eur_m") -> DataFrame:
     """The Finance page: headline totals, daily volume by type and the monthly summary."""
-    m = Models(spark, folder)
+    m = _models(spark, folder)
     s, e = _bounds(m, start, end)
     series = reports.daily_volume_series(m.agg_daily_by_type, measure, s, e)
     return _panels(

@@ -86,9 +86,12 @@ class Lake:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table exists at `path` (any file system Spark can read)."""
+    """Whether a Parquet table with any file exists at `path` (any file system Spark can read)."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
+    except AnalysisException as exc:
+        # Anything else, such as a table that can't be read, must not pass for a missing one.
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
     return True

@@ -295,7 +295,7 @@ def test_failed_build_skips_only_its_dependents(spark):
                                 "agg_rule_performance", "rpt_suspicious_transactions")} == {"skipped"}
     assert {models[n] for n in ("fx_rates", "customer_map", "dim_txn_type")} == {"success"}
     tests = {k.split(".")[2]: v for k, v in status.items() if k.startswith("test.")}
-    assert tests["fx_rate_floor"] == "pass" and tests["not_null_transactions"] == "skipped"
+    assert tests["check_fx_rate_floor"] == "pass" and tests["check_silver_not_null"] == "skipped"
 
 
 def test_repeated_groups_matches_brute_force_on_both_paths(spark):

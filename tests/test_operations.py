@@ -45,12 +45,12 @@ def test_alert_events(spark):
     alerts = audit.alert_events(sample_log(spark), checks(spark)).collect()
     by = sorted((a["run_id"], a["severity"], a["step"], a["message"], tuple(a["completed"] or ())) for a in alerts)
     assert by == [
-        ("r1", "info", None, "Steps run: 3, seconds: 300", ("txn_to_bronze", "fx_rates_to_bronze", "dbt_build")),
+        ("r1", "info", None, "All 3 steps completed in 300s.", ("txn_to_bronze", "fx_rates_to_bronze", "dbt_build")),
         ("r1", "warning", "dbt_build", "flags_outside_known_rule.aa: 7 rows", ()),
         ("r2", "critical", "fx_rates_to_bronze", "HTTPError: 503", ("txn_to_bronze",)),
     ]
     critical = [a for a in alerts if a["severity"] == "critical"][0]
-    assert critical["hint"] is None and critical["env"] == "prod"
+    assert critical["hint"] == audit.HINTS["fx_rates_to_bronze"] and critical["env"] == "prod"
 
 
 def test_check_summary_lines_and_counts(spark):
