@@ -1,7 +1,7 @@
 """Exact nearest neighbours of binary codes by Hamming distance.
 
 Codes are split into segments, each indexed on its own.  Searches look up all
-segment values within a radius that grows by one bit a round.  A code that no
+segment values within a radius that grows from round to round.  A code that no
 lookup has met differs by more than the radius in every segment, which bounds
 its distance from below; a search ends once its k-th best is within that bound.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.common import stored
 
 WORD = 32  # bits of a code in one column
+FIRST_RADIUS = 2  # smaller ones take few lookups and seldom settle a search
 
 
 def binary_codes(vectors: DataFrame, embedding: str = "embedding") -> tuple[DataFrame, int]:
@@ -41,47 +42,65 @@ def segments(code: str, bits: int, width: int) -> Column:
     return F.array(*cut)
 
 
+def segment_width(codes: int) -> int:
+    """A segment width that divides the word length and leaves few codes for each segment value."""
+    return 8 if codes < 1 << 12 else 16
+
+
+def flips(width: int, least: int, most: int) -> Column:
+    """Every number of `width` bits that has from `least` to `most` ones.
+
+    It is written as one text, since thousands of literals would weigh on the plan.
+    """
+    masks = [sum(1 << b for b in ones) for radius in range(least, most + 1) for ones in combinations(range(width), radius)]
+    return F.split(F.lit(",".join(map(str, masks))), ",").cast("array<long>")
+
+
 def nearest_codes(items: DataFrame, queries: DataFrame, bits: int, k: int = 10, width: int = 16) -> DataFrame:
     """The `k` nearest items of each query: query_id, rank, item_id and distance.
 
     Both tables have `id` and `code`.  An item is no neighbour of the query
     with its own id; ties go to the smaller id.  Queries with fewer than `k`
-    others get all of them.  Equal codes are indexed once, with the k + 1
-    smallest ids, which are all that can be asked for.
+    others get all of them; an empty table gives no result.  Equal codes are
+    indexed once, with the k + 1 smallest ids, which are all that can be asked
+    for.  Repeated rows count once.
     """
     same = Window.partitionBy("code").orderBy("id")
     ids = items.select("id", "code").distinct().withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= k + 1)
     index = stored(ids.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")), "codes")
     slices = stored(index.select("code", "ids", F.posexplode(segments("code", bits, width)).alias("segment", "value")), "segments")
-    open_ = stored(queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).distinct(), "queries")
+    # `worst` is the distance of the k-th best found so far; whatever is farther need not be looked at.
+    open_ = stored(queries.select(F.col("id").alias("query_id"), F.col("code").alias("query"), F.lit(bits).alias("worst")).distinct(), "queries")
     done, met, parts = [], None, -(-bits // width)
     best = Window.partitionBy("query_id").orderBy("distance", "item_id")
-    for radius in range(width + 1):
-        masks = F.array(*[F.lit(sum(1 << b for b in flipped)).cast("long") for flipped in combinations(range(width), radius)])
-        probes = open_.select("query_id", "query", F.posexplode(segments("query", bits, width)).alias("segment", "start"))
-        probes = probes.select("query_id", "query", "segment", F.explode(F.transform(masks, lambda m: F.col("start").bitwiseXOR(m))).alias("value"))
-        found = probes.join(slices, ["segment", "value"]).select("query_id", F.explode("ids").alias("item_id"), distance("query", "code").alias("distance"))
-        found = found.where("item_id <> query_id")
+    least = 0
+    for radius in range(min(FIRST_RADIUS, width), width + 1):
+        probes = open_.select("query_id", "query", "worst", F.posexplode(segments("query", bits, width)).alias("segment", "start"))
+        probes = probes.select("query_id", "query", "worst", "segment", F.explode(F.transform(flips(width, least, radius), lambda m: F.col("start").bitwiseXOR(m))).alias("value"))
+        # The lookups outgrow what Spark expects of them, so neither side may be broadcast.
+        near = probes.join(slices.hint("merge"), ["segment", "value"]).withColumn("distance", distance("query", "code")).where("distance <= worst")
+        found = near.select("query_id", F.explode("ids").alias("item_id"), "distance").where("item_id <> query_id")
         if met is not None:
             found = found.union(met.join(open_, "query_id", "left_semi").select("query_id", "item_id", "distance"))
         ranked = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         met = stored(ranked, "met")
+        last = met.where(F.col("rank") == k).select("query_id", F.col("distance").alias("last"))
         # Anything not met yet is at least parts * (radius + 1) bits away.
-        sure = met.where((F.col("rank") == k) & (F.col("distance") < parts * (radius + 1))).select("query_id")
-        if radius == width:
-            sure = open_.select("query_id")
-        sure = stored(sure, "sure")
+        sure = last.where(F.col("last") < parts * (radius + 1)) if radius < width else open_
+        sure = stored(sure.select("query_id"), "sure")
         done.append(met.join(sure, "query_id", "left_semi"))
-        open_ = stored(open_.join(sure, "query_id", "left_anti"), "queries")
+        left = open_.join(sure, "query_id", "left_anti").join(last, "query_id", "left")
+        open_ = stored(left.select("query_id", "query", F.coalesce("last", "worst").alias("worst")), "queries")
         if open_.isEmpty():
             break
+        least = radius + 1
     return reduce(DataFrame.unionByName, done).select("query_id", "rank", "item_id", "distance")
 
 
 def nearest_vectors(vectors: DataFrame, k: int = 10, every: int = 50) -> DataFrame:
-    """Search all vectors for the neighbours of those whose vec_id is divisible by `every`."""
+    """Search all vectors for the neighbours of those whose vec_id is divisible by `every`; rows without an id are left out."""
     coded, bits = binary_codes(vectors.where("vec_id is not null"))
     if not bits:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, item_id long, distance int")
     items = stored(coded.select(F.col("vec_id").alias("id"), "code"), "vectors")
-    return nearest_codes(items, items.where(F.col("id") % every == 0), bits, k)
+    return nearest_codes(items, items.where(F.col("id") % every == 0), bits, k, segment_width(items.count()))

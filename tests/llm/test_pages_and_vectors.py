@@ -61,3 +61,19 @@ def test_nearest_codes_equal_brute_force(spark):
         near = sorted((sum((a ^ b).bit_count() for a, b in zip(codes[q], c)), k) for k, c in codes.items() if k != q)
         want |= {(q, n + 1): pair for n, pair in enumerate(near[:5])}
     assert got == want
+
+
+def test_nearest_vectors_equal_brute_force(spark):
+    pick = random.Random(4)
+    vectors = [(k, [pick.gauss(0, 1) for _ in range(40)], "x") for k in range(120)] + [(150, None, "x"), (None, [1.0] * 40, "x")]
+    table = spark.createDataFrame([*vectors, vectors[0]], "vec_id long, embedding array<float>, distance string")
+    rows = [(k, v) for k, v, _ in [*vectors, vectors[0]] if k is not None]
+    means = [sum(v[d] for _, v in rows if v) / sum(v is not None for _, v in rows) for d in range(40)]
+    codes = {k: [bool(v) and v[d] > means[d] for d in range(40)] for k, v in rows}
+    want = {}
+    for q in (0, 50, 100, 150):
+        near = sorted((sum(a != b for a, b in zip(codes[q], c)), k) for k, c in codes.items() if k != q)
+        want |= {(q, n + 1): pair for n, pair in enumerate(near[:10])}
+    assert {(r["query_id"], r["rank"]): (r["distance"], r["item_id"]) for r in hamming.nearest_vectors(table).collect()} == want
+    assert hamming.nearest_vectors(table.limit(0)).count() == 0
+    assert hamming.nearest_vectors(table.where("vec_id in (50, 51)")).count() == 1
