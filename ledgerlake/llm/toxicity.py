@@ -2,21 +2,23 @@
 
 Each n-gram that a text contains counts once, scaled by how much more often
 toxic training texts contain it than others.  A logistic regression is fitted
-on these scaled features.
+on these scaled features.  N-grams are counted where the texts are; only the
+features of the training rows, a bounded number, are gathered for the fit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from ledgerlake.llm.common import blocks, bound_batches, held_out, utf8
+from ledgerlake.llm.common import blocks, bound_batches, held_out, mix, stored, utf8
 
 SIZES = (3, 4, 5)
 BITS = 20
@@ -32,67 +34,131 @@ class ToxicityModel:
     bias: float
 
 
-def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """The hash of the n-gram that starts at each byte; they are exact numbers up to 7 bytes."""
-    n = max(0, len(data) - size + 1)
+def gram_hashes(points: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the n-gram that starts at each character."""
+    n = max(0, len(points) - size + 1)
     value = np.full(n, np.uint64(size))
     for k in range(size):
-        value = value << np.uint64(8) | data[k : k + n]
-    return (value * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BITS)).astype(np.int64)
+        value = value * np.uint64(0x110000) + points[k : k + n]
+    return (mix(value) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def present(data: np.ndarray, at: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features each text contains, as pairs of text and feature without repeats."""
-    found = []
-    for size in SIZES:
-        features = place[gram_hashes(data, size)]
-        where = np.flatnonzero(features)
-        text = np.searchsorted(at, where, side="right") - 1
-        inside = where + size <= at[text + 1]
-        found.append(text[inside] * len(place) + features[where[inside]])
-    pairs = np.unique(np.concatenate(found))
-    return pairs // len(place), pairs % len(place)
-
-
-def fit(labelled: DataFrame, rows_per_class: int = 3_000, longest: int = 6_000, features: int = 20_000, steps: int = 300) -> ToxicityModel:
-    """Learn from `text` and `toxic` (0 or 1) of at most `rows_per_class` texts of each class.
-
-    The texts are picked by hash among those of at most `longest` characters.
-    Without texts of both classes every score is 0.
+def present(texts: pa.Array, place: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For blocks of texts i to j the features that each text contains, as pairs of text and feature without repeats."""
+    data, at = utf8(pc.utf8_lower(texts))
+    for i, j in blocks(at, BLOCK):
+        part = data[at[i] : at[j]]
+        points = np.frombuffer(part.tobytes().decode().encode("utf-32-le"), np.uint32)
+        ends = np.concatenate([[0], np.cumsum(part & 0xC0 != 0x80)])[at[i : j + 1] - at[i]]
+        found = []
+        for size in SIZES:
+            features = place[gram_hashes(points, size)]
+            where = np.flatnonzero(features)
+            text = np.searchsorted(ends, where, side="right") - 1
+            inside = where + size <= ends[text + 1]
+            found.append(text[inside] * len(place) + features[where[inside]])
+        pairs = np.unique(np.concatenate(found))
+        yield i, j, pairs // len(place), pairs % len(place)
+
+
+def training_rows(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFrame:
+    """`text` and `toxic` of at most `rows_per_class` documents of each class, picked by the hash of their id."""
+    known = labels.where(~held_out()).select("doc_id", "toxic").distinct()
+    picked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for c in (0, 1)]
+    # At most twice the rows of a class, so the documents need not be shuffled to meet them.
+    chosen = F.broadcast(picked[0].unionByName(picked[1]))
+    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
+
+
+def count_grams(rows: DataFrame) -> DataFrame:
+    """bucket, toxic and other: how many texts of each class contain the n-grams of a bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        every, counts = np.arange(1 << BITS), np.zeros((2, 1 << BITS), np.int64)
+        for batch in batches:
+            toxic = batch.column(1).to_numpy(zero_copy_only=False)
+            for i, _, text, gram in present(batch.column(0), every):
+                for c in (0, 1):
+                    counts[c] += np.bincount(gram[toxic[text + i] == c], minlength=1 << BITS)
+        used = np.flatnonzero(counts.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, counts[1][used], counts[0][used])], ["bucket", "toxic", "other"])
+
+    found = rows.mapInArrow(count, "bucket long, toxic long, other long")
+    return found.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+
+
+def log_ratio(toxic: np.ndarray, other: np.ndarray, n_toxic: float, n_other: float) -> np.ndarray:
+    return np.log((toxic + 1) / (n_toxic + 2)) - np.log((other + 1) / (n_other + 2))
+
+
+def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3_000, features: int = 10_000, folds: int = 3) -> ToxicityModel:
+    """Learn from whole texts of at most `rows_per_class` labelled documents of each class that are not held out.
+
+    Rows left out of a fit in turn show from which score on a text is better
+    called toxic; that score becomes 0.5.  Without texts of both classes every
+    score is 0.
     """
-    bound_batches(labelled)
-    pick = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
-    fits = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= longest)).select("text", "toxic")
-    rows = fits.withColumn("_n", F.row_number().over(pick)).where(F.col("_n") <= rows_per_class).orderBy("toxic", "_n").collect()
-    toxic = np.array([r["toxic"] for r in rows], float)
-    if not 0 < toxic.sum() < len(toxic):
+    bound_batches(docs)
+    rows = stored(training_rows(docs, labels, rows_per_class), "labelled").coalesce(8)
+    sizes = dict(rows.groupBy("toxic").count().collect())
+    if len(sizes) < 2:
         return ToxicityModel(np.zeros(1 << BITS, np.int32), np.zeros(1), -30.0)
-    data, at = utf8(pc.utf8_lower(pa.array([r["text"] for r in rows], pa.large_string())))
-
-    every = np.arange(1 << BITS)
-    texts, grams = [], []
-    for i, j in blocks(at, BLOCK):
-        text, gram = present(data[at[i] : at[j]], at[i : j + 1] - at[i], every)
-        texts.append(text + i)
-        grams.append(gram)
-    text, gram = np.concatenate(texts), np.concatenate(grams)
-    is_toxic = toxic[text] == 1
-    with_, without = (np.bincount(gram[m], minlength=1 << BITS) for m in (is_toxic, ~is_toxic))
-    ratio = np.log((with_ + 1) / (toxic.sum() + 2)) - np.log((without + 1) / ((1 - toxic).sum() + 2))
     # Only n-grams that tell the classes apart are kept, judged by ratio and by how many texts have them.
-    use = np.argsort(-np.abs(ratio) * np.sqrt(with_ + without), kind="stable")[:features]
+    ratio = F.log((F.col("toxic") + 1) / (sizes[1] + 2)) - F.log((F.col("other") + 1) / (sizes[0] + 2))
+    worth = F.abs(ratio) * F.sqrt(F.col("toxic") + F.col("other"))
+    kept = [r["bucket"] for r in count_grams(rows).orderBy(worth.desc(), "bucket").limit(features).collect()]
     place = np.zeros(1 << BITS, np.int32)
-    place[use] = np.arange(1, len(use) + 1)
-    scale = np.concatenate([[0], ratio[use]])
-
-    kept = place[gram] > 0
-    text, feature = text[kept], place[gram[kept]]
-    value = scale[feature]
-    weights, bias = _logistic(text, feature, value, toxic, len(scale), steps)
-    return ToxicityModel(place, weights * scale, bias)
-
-
-def _logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.ndarray, width: int, steps: int, decay: float = 1e-3) -> tuple[np.ndarray, float]:
+    place[kept] = np.arange(1, len(kept) + 1)
+
+    def own_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, text, feature in present(batch.column(0), place):
+                at = np.searchsorted(text, np.arange(j - i + 1))
+                lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(feature, pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(i, j - i).cast(pa.int32()), lists], ["toxic", "features"])
+
+    found = rows.mapInArrow(own_features, "toxic int, features array<int>").toArrow()
+    toxic = found["toxic"].to_numpy().astype(float)
+    lists = found["features"].combine_chunks()
+    row = np.repeat(np.arange(len(toxic)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    feature = lists.flatten().to_numpy()
+
+    def learn(use: np.ndarray) -> tuple[np.ndarray, float]:
+        """Weights and bias from the rows marked in `use`."""
+        inside, number = use[row], np.cumsum(use) - 1
+        r, f, label = number[row[inside]], feature[inside], toxic[use]
+        counts = [np.bincount(f[label[r] == c], minlength=len(kept) + 1) for c in (1, 0)]
+        scale = log_ratio(*counts, label.sum(), (1 - label).sum())
+        weights, bias = _logistic(r, f, scale[f], label, len(scale))
+        return weights * scale, bias
+
+    raw, fold = np.zeros(len(toxic)), _folds(toxic, folds)
+    for k in range(folds):
+        weights, bias = learn(fold != k)
+        raw += np.where(fold == k, np.bincount(row, weights=weights[feature], minlength=len(toxic)) + bias, 0)
+    weights, bias = learn(np.ones(len(toxic), bool))
+    shares = dict(labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect())
+    return ToxicityModel(place, weights, bias - best_cut(raw, toxic, shares[1] / sizes[1], shares[0] / sizes[0]))
+
+
+def _folds(toxic: np.ndarray, folds: int) -> np.ndarray:
+    """Deals the rows of each class out in turn."""
+    fold = np.zeros(len(toxic), int)
+    for c in (0, 1):
+        fold[toxic == c] = np.arange((toxic == c).sum()) % folds
+    return fold
+
+
+def best_cut(raw: np.ndarray, toxic: np.ndarray, toxic_weight: float, other_weight: float) -> float:
+    """The score from which calling texts toxic has the best F1; each row stands for as many as its class's weight says."""
+    order = np.argsort(-raw, kind="stable")
+    hits, wrong = np.cumsum(toxic[order]) * toxic_weight, np.cumsum(1 - toxic[order]) * other_weight
+    best = int(np.argmax(2 * hits / (hits + wrong + toxic.sum() * toxic_weight)))
+    following = raw[order[best + 1]] if best + 1 < len(raw) else raw[order[best]] - 1
+    return float((raw[order[best]] + following) / 2)
+
+
+def _logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.ndarray, width: int, steps: int = 200, decay: float = 1e-3) -> tuple[np.ndarray, float]:
     """Logistic regression with both classes of equal weight, fitted by Adam on all rows at once."""
     weights, moment, spread = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
     balance = np.where(label == 1, 0.5 / label.sum(), 0.5 / (1 - label).sum())
@@ -114,10 +180,8 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     @arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
         own = shared.value
-        data, at = utf8(pc.utf8_lower(texts))
         raw = np.full(len(texts), own.bias)
-        for i, j in blocks(at, BLOCK):
-            row, feature = present(data[at[i] : at[j]], at[i : j + 1] - at[i], own.place)
+        for i, j, row, feature in present(texts, own.place):
             raw[i:j] += np.bincount(row, weights=own.weights[feature], minlength=j - i)
         return pa.array(1 / (1 + np.exp(-np.clip(raw, -30, 30))))
 
@@ -127,8 +191,10 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted (1 from a score of 0.5) of every document.
 
-    Labels are learned only from documents that are not held out.
+    Labels are learned only from documents that are not held out.  Texts are
+    read whole, however long; null and empty ones get the score of no evidence.
+    Repeated rows get equal scores.
     """
-    model = fit(docs.where(~held_out()).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = fit(docs, labels)
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

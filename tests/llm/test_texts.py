@@ -157,6 +157,21 @@ def test_toxic_texts_score_higher(spark):
     assert toxicity.score_documents(docs, labels.limit(0)).where("predicted = 1").count() == 0
 
 
+def test_insults_in_long_texts_are_learned_and_found(spark):
+    # Made-up long texts, half of them with a mild insult far from their start.
+    rows = [(k, f"{invented(k, 1500)} {'you idiot é' if k % 2 else 'you there é'} {invented(k + 500, 300)}") for k in range(60)]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, score int")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(60)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r for r in toxicity.score_documents(docs, labels.union(labels)).collect()}
+    assert np.mean([r["predicted"] == k % 2 for k, r in got.items() if r["held_out"]]) > 0.9
+
+
+def test_cut_between_classes():
+    raw, toxic = np.array([3.0, 2, 1, 0, -1]), np.array([1.0, 1, 0, 1, 0])
+    assert toxicity.best_cut(raw, toxic, 1, 1) == -0.5
+    assert toxicity.best_cut(raw, toxic, 1, 9) == 1.5
+
+
 def test_fingerprints_follow_the_text(docs, texts):
     rows = fingerprints.fingerprint_documents(docs).collect()
     assert len(rows) == len(texts)
