@@ -28,11 +28,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """
     # The hash skips nulls, so it also needs to know where they are.
     row = F.xxhash64(*COLUMNS, *[F.col(c).isNull() for c in COLUMNS])
-    rows = stored(docs.select(*COLUMNS).distinct().withColumn("_row", row), "rows")
+    rows = docs.select(*COLUMNS).withColumn("_row", row)
     groups = near_duplicates.group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    members = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    members = rows.select("_row", "doc_id").distinct().join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*COLUMNS)
+    # Texts are only shuffled here, once for both the choice and the merging of equal rows.
+    return rows.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"]).select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
