@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the data checks and reconciliations."""
 
 from ledgerlake.operators.model_sql import over_models
+from ledgerlake.settings import SOURCE_COLUMNS
 
 CHECK_SILVER_NOT_NULL_SQL = over_models(
     """
@@ -173,3 +174,15 @@ CHECK_GOLD_NOT_NULL_SQL = over_models(
     )
     + ") WHERE n > 0"
 )
+
+_SOURCE = ", ".join(SOURCE_COLUMNS)
+
+RESENT_TRANSACTIONS_SQL = f"""
+WITH landed AS (SELECT DISTINCT {_SOURCE}, _source_row, _source_file, _source_sha256, _ingested_at FROM txn_raw),
+placed AS (
+  SELECT *, first_value(_source_sha256) OVER w AS first_sha, first_value(_source_file) OVER w AS first_file
+  FROM landed WINDOW w AS (PARTITION BY {_SOURCE} ORDER BY _ingested_at, _source_sha256))
+SELECT sha256(_source_sha256 || ':' || CAST(_source_row AS VARCHAR)) AS txn_id,
+       CAST(TIMESTAMP '2025-01-01 00:00:00' + (CAST(step AS INTEGER) - 1) * INTERVAL 1 HOUR AS DATE) AS event_date,
+       first_file, _source_file AS resent_file, CAST(amount AS DECIMAL(18,2)) AS amount_eur
+FROM placed WHERE _source_sha256 <> first_sha"""

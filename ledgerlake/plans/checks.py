@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import quality
+from ledgerlake.operators import quality, resends
 from ledgerlake.plans.models import Models
+from ledgerlake.sources import tables
 
 
 def check_silver_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +102,8 @@ def check_gold_not_null(spark: SparkSession, folder: str) -> DataFrame:
             "rpt_suspicious_transactions": m.suspicious_report,
         }
     )
+
+
+def find_resent_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that a later file delivers again, which would count twice in every total."""
+    return resends.resent_transactions(tables.txn_raw(spark, folder))

@@ -21,6 +21,7 @@ CASES = [
     (checks.check_fx_coverage, quality_sql.CHECK_FX_COVERAGE_SQL, False),
     (checks.check_flag_rule, quality_sql.CHECK_FLAG_RULE_SQL, False),
     (checks.check_gold_not_null, quality_sql.CHECK_GOLD_NOT_NULL_SQL, False),
+    (checks.find_resent_transactions, quality_sql.RESENT_TRANSACTIONS_SQL, False),
     (dashboards.risk_kpis, reports_sql.RISK_KPIS_SQL, False),
     (dashboards.fraud_rate_by_type, reports_sql.FRAUD_RATE_BY_TYPE_SQL, True),
     (dashboards.unpivot_fraud_rates, reports_sql.UNPIVOT_FRAUD_RATES_SQL, False),

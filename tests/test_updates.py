@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from test_edge_cases import RAW_SCHEMA, fx_df
 
+from ledgerlake.operators.resends import resent_transactions
 from ledgerlake.plans import fraud_labels
 from ledgerlake.plans.models import Models
 from ledgerlake.plans.refresh import DailyTables, refresh_landed_days, restate_usd
@@ -101,3 +102,12 @@ def test_labels_without_rows_change_nothing(spark):
     fraud_labels.add_transactions(lake, spark.createDataFrame([], "txn_id string, is_flagged boolean, event_date date"))
     fraud_labels.apply_labels(lake, spark.createDataFrame([], "txn_id string, event_date date, confirmed_on date"))
     assert fraud_labels.daily_fraud_known(lake, day(1)).count() == 0
+
+
+def test_only_rows_of_later_files_count_as_resent(spark):
+    rows = [row(1, "10.00", 1), row(1, "10.00", 2), row(1, "10.00", 2), row(2, "5.00", 3)]
+    again = [row(1, "10.00", 1, "b"), row(1, "10.00", 7, "c"), row(2, "5.0", 8, "c"), row(3, "1.00", 9, "c"), row(3, "1.00", 1, "d")]
+    found = resent_transactions(spark.createDataFrame(rows + again, RAW_SCHEMA)).collect()
+    assert sorted(tuple(r)[1:] for r in found) == [
+        (day(1), "a.csv", "b.csv", Decimal("10.00")), (day(1), "a.csv", "c.csv", Decimal("10.00")), (day(3), "c.csv", "d.csv", Decimal("1.00"))
+    ]
