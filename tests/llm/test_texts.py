@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -201,6 +202,34 @@ def test_license_lines(spark):
     assert {(r["doc_id"], r["line"], r["license"]) for r in got.collect()} == {(1, 2, "MIT"), (2, 1, "Apache-2.0")}
 
 
+def test_license_windows_equal_a_brute_force_search(spark):
+    templates = {"short": ["a b c d e f"], "other": ["c d e x y"]}
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choice("abcdefxyz") if rng.random() < 0.4 else "abcdefxyz"[j % 9] for j in range(rng.randint(1, 40)))) for i in range(60)]
+    rows += [(100, "a b c d e f " * 3), (101, "a b c " + "a b c d e f"), (102, None)]
+
+    def searched(text):
+        grams = license_scan._bigrams_of(text or "")
+        found = []
+        for name, (template,) in templates.items():
+            own = license_scan._bigrams_of(template)
+            for start in (i for i, gram in enumerate(grams) if gram in own):
+                for width in range(math.ceil(len(own) * 2 / 3), len(own) * 3 // 2 + 1):
+                    window = set(grams[start : start + width])
+                    shared = len(window & set(own))
+                    found.append((-shared, -2 * shared / (len(window) + len(own)), name, start, start + width))
+        kept = []
+        for match in sorted(m for m in found if m[1] <= -0.8):
+            if all(match[3] >= old[4] or old[3] >= match[4] for old in kept):
+                kept.append(match)
+        return [(name, round(-dice, 9)) for _, dice, name, *_ in kept]
+
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), templates).collect()
+    expected = sorted((i, *match) for i, text in rows for match in searched(text))
+    assert len(expected) > 20
+    assert sorted((r["doc_id"], r["license"], round(r["dice"], 9)) for r in got) == expected
+
+
 def test_whole_wrapped_and_inner_licenses(spark):
     whole = {name: texts[-1] for name, texts in license_scan.LICENSES.items() if name in ("MIT", "BSD", "ISC", "Apache-2.0")}
     rows = [(k, f"{invented(k, 40)}\n{text}\n{invented(k + 50, 300)}") for k, text in enumerate(whole.values())]
