@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,11 @@ from pyspark.sql import functions as F
 from ledgerlake.session import checkpoint_dir
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)  # tables stored while `store_result` works
+
+
 def bound_batches(df: DataFrame, megabytes: int = 4) -> None:
     """Let the session hand texts to Python in small batches, so that long ones don't pile up in a worker."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", megabytes << 20)
@@ -29,10 +35,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     table that is used twice is computed once.  Each call has its own folder.
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_result(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what `build` returns, then delete the tables that `stored` wrote on the way to it."""
+    outer = _written.set([])
+    try:
+        result = build()
+        passed = [*_written.get()]
+        kept = stored(result, name)
+    finally:
+        _written.reset(outer)
+    for path in passed:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return kept
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """From now on let Spark delete shuffle files as soon as the query that wrote them ends."""
+    spark.conf.set(FREE_SHUFFLES, "true")
+
+
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """True for the rows kept out of training: crc32 of the id as text is a multiple of `folds`."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0, F.lit(False))

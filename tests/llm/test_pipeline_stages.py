@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlake.llm import mixing, repeated_passages
+from ledgerlake.llm.common import FREE_SHUFFLES, store_result, stored
 
 
 def documents(spark, rows):
@@ -45,3 +47,27 @@ def test_words_are_runs_without_white_space(spark):
     texts = [" a bb  ccc\n", "", None, "x", " \t ", "日本 語 😀😀 y"]
     values = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string")
     assert [r[0] for r in values.orderBy("k").select(mixing.words(F.col("text"))).collect()] == [len((t or "").split()) for t in texts]
+
+
+def test_all_stages_from_documents_to_sequences(spark, tmp_path):
+    first, other = (" ".join(f"{x}{k}" for k in range(80)) for x in ("stone", "river"))
+    # Made-up rows: a near copy, and texts without letters or without anything.
+    rows = [(1, first, "en"), (2, f"{first} more", None), (3, other, "en"), (4, "123", None), (5, None, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/some/documents.parquet")
+    documents(spark, []).write.parquet(f"{tmp_path}/none/documents.parquet")
+    before = spark.conf.get(FREE_SHUFFLES)
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, f"{tmp_path}/some").collect()} == {1, 3}
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+    assert spark.conf.get(FREE_SHUFFLES) == before
+
+
+def test_only_the_result_stays_stored(spark):
+    on_the_way = []
+
+    def build():
+        on_the_way.append(stored(spark.range(5), "first"))
+        return on_the_way[0].where("id > 2")
+
+    assert store_result(spark, build, "result").count() == 2
+    (path,) = {p.rsplit("/", 1)[0].removeprefix("file://") for p in on_the_way[0].inputFiles()}
+    assert not os.path.exists(path)
