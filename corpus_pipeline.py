@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, in five stored stages."""
+"""From raw documents to packed training sequences, in five stored stages.
+
+The stages that shuffle texts turn on a Spark setting that frees shuffle files
+early, so that they don't pile up from stage to stage; `run` puts it back.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import language, mixing, near_duplicates, packing, repeated_passages
-from ledgerlake.llm.common import read_table, stored
+from ledgerlake.llm.common import FREE_SHUFFLES, free_shuffles, read_table, store_result, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -26,10 +30,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Rows are told apart by all their columns, so ids may be missing or repeated.
     """
+    free_shuffles(spark)
     # The hash skips nulls, so it also needs to know where they are.
     row = F.xxhash64(*COLUMNS, *[F.col(c).isNull() for c in COLUMNS])
     rows = docs.select(*COLUMNS).withColumn("_row", row)
-    groups = near_duplicates.group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    texts = rows.select(F.col("_row").alias("doc_id"), "text")
+    groups = store_result(spark, lambda: near_duplicates.group_near_duplicates(texts), "groups")
     members = rows.select("_row", "doc_id").distinct().join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
     # Texts are only shuffled here, once for both the choice and the merging of equal rows.
@@ -38,6 +44,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes and more that occur elsewhere; documents of which nothing is left go."""
+    free_shuffles(spark)
     done = repeated_passages.remove_repeated_passages(docs.select(*COLUMNS))
     # A cut can split a character; what is left of it goes too.
     text = F.when(F.col("n_removed") > 0, repeated_passages.readable(F.col("kept"))).otherwise(F.col("text"))
@@ -66,6 +73,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder; each result is stored before the next stage reads it."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    before = spark.conf.get(FREE_SHUFFLES)
+    try:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return docs
