@@ -83,3 +83,20 @@ SELECT r.run_id, 'info', r.env, CAST(NULL AS VARCHAR),
        coalesce(l.all_steps, CAST([] AS VARCHAR[])), CAST(NULL AS VARCHAR)
 FROM runs r LEFT JOIN lists l USING (run_id)
 WHERE r.status = 'success'"""
+
+FAILURE_INCIDENTS_SQL = """
+WITH log AS (SELECT DISTINCT * FROM run_log),
+failed AS (
+  SELECT run_id, arg_min(step, (started_at, step)) AS step FROM log WHERE step <> 'pipeline' AND status = 'failed' GROUP BY 1),
+runs AS (
+  SELECT r.run_id, r.env, r.status, r.finished_at, f.step, row_number() OVER (PARTITION BY r.env ORDER BY r.finished_at, r.run_id) AS nr
+  FROM log r LEFT JOIN failed f USING (run_id) WHERE r.step = 'pipeline'),
+-- Failures of one series have the same distance between their place among all runs and among those of their kind.
+series AS (
+  SELECT *, nr - row_number() OVER (PARTITION BY env, step ORDER BY nr) AS series FROM runs WHERE status = 'failed'),
+found AS (
+  SELECT env, step, arg_min(run_id, nr) AS first_run_id, arg_min(finished_at, nr) AS first_failed_at,
+         arg_max(finished_at, nr) AS last_failed_at, count(*) AS failed_runs, max(nr) AS nr
+  FROM series GROUP BY env, step, series)
+SELECT f.env, f.step, first_run_id, first_failed_at, last_failed_at, failed_runs, ok.finished_at AS resolved_at
+FROM found f ASOF LEFT JOIN (SELECT env, nr, finished_at FROM runs WHERE status = 'success') ok ON f.env = ok.env AND f.nr < ok.nr"""

@@ -40,8 +40,36 @@ def typed_source(raw: DataFrame) -> DataFrame:
 
 
 def read_typed_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read export CSV files straight into the typed profiling schema (empty fields are NULL)."""
-    return spark.read.schema(TYPED_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(paths)
+    """Export CSV files in the typed profiling schema (empty fields are NULL), with `_file` and `_unreadable`.
+
+    `_unreadable` holds the line of a row whose values don't fit the types or the
+    number of columns, and is NULL for all others.  Another header fails the read.
+    """
+    read = spark.read.schema(f"{TYPED_SCHEMA}, _unreadable string").option("header", True).option("enforceSchema", False)
+    typed = read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_unreadable").csv(paths)
+    return typed.select("*", F.col("_metadata.file_name").alias("_file"))
+
+
+def profile_deliveries(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per delivered file: its rows, how many can't be read, and figures over the readable ones.
+
+    `rows` comes from `read_typed_csv`; `files` has the `source_file` of every
+    delivery, so that files without data rows are listed too.
+    """
+    readable = F.col("_unreadable").isNull()
+    # Equal rows meet first, so that one big file is counted by many tasks.
+    columns = [F.when(readable, F.col(c)).alias(c) for c in settings.SOURCE_COLUMNS]
+    equal = rows.groupBy(F.col("_file").alias("source_file"), readable.alias("readable"), *columns).agg(F.count("*").alias("n"), F.sum(F.when(readable, F.col("amount"))).alias("value"))
+    counted = equal.groupBy("source_file").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(~F.col("readable"), F.col("n"))).alias("unreadable_rows"),
+        F.min("step").alias("first_step"),
+        F.max("step").alias("last_step"),
+        F.sum(F.when(F.col("readable"), F.col("n") - 1)).alias("duplicate_rows"),
+        F.sum("value").cast("decimal(28,2)").alias("value_eur"),
+        F.sum(F.when(F.col("isFraud") == 1, F.col("n"))).alias("fraud_rows"),
+    )
+    return files.select("source_file").distinct().join(counted, "source_file", "left").fillna(0, ["rows", "unreadable_rows", "duplicate_rows", "fraud_rows"])
 
 
 def profile_size_range(t: DataFrame) -> DataFrame:

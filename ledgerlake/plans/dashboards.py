@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import audit, reports
+from ledgerlake.operators import audit, incidents, reports
 from ledgerlake.plans.models import Models
 from ledgerlake.plans.published import Published
 from ledgerlake.sources import tables
@@ -227,3 +227,16 @@ def summarise_check_results(spark: SparkSession, folder: str) -> DataFrame:
 def alert_events(spark: SparkSession, folder: str) -> DataFrame:
     """The alert stream derived from the run log and the check results."""
     return audit.alert_events(tables.run_log(spark, folder), tables.check_results(spark, folder))
+
+
+def failure_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures of the nightly run as incidents; each raises one critical alert, kept with the run's lake."""
+    found = incidents.failure_incidents(tables.run_log(spark, folder))
+    raise_incident_alerts(Lake.for_run(spark, "failure_incidents"), found)
+    return found
+
+
+def raise_incident_alerts(lake: Lake, found: DataFrame) -> None:
+    """Add an alert to the lake's `ops` for each incident that has none yet; repeated calls add nothing."""
+    known = lake.read("ops", "incident_alerts", audit.ALERT_SCHEMA) if lake.exists("ops", "incident_alerts") else lake.spark.createDataFrame([], audit.ALERT_SCHEMA)
+    lake.append(incidents.incident_alerts(found, known).coalesce(1), "ops", "incident_alerts")

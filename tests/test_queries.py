@@ -41,6 +41,7 @@ CASES = [
     (dashboards.recent_log_entries, audit_sql.RECENT_LOG_ENTRIES_SQL, False),
     (dashboards.summarise_check_results, audit_sql.SUMMARISE_CHECK_RESULTS_SQL, False),
     (dashboards.alert_events, audit_sql.ALERT_EVENTS_SQL, False),
+    (dashboards.failure_incidents, audit_sql.FAILURE_INCIDENTS_SQL, False),
 ]
 
 
