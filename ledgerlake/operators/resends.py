@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import settings
 from ledgerlake.functions.columns import event_date_from_step, money, surrogate_txn_id
+from ledgerlake.session import bounded_broadcast, keep
 
 
 def resent_transactions(raw: DataFrame, anchor: str = settings.TIME_ANCHOR) -> DataFrame:
@@ -21,9 +22,10 @@ def resent_transactions(raw: DataFrame, anchor: str = settings.TIME_ANCHOR) -> D
     """
     columns = [*settings.SOURCE_COLUMNS]
     rows = raw.select(*columns, *settings.LINEAGE_COLUMNS, F.xxhash64(*columns).alias("_hash"))
-    # Hashes find the few candidates, so that whole rows are only shuffled where two files may share one.
-    files = rows.groupBy("_hash").agg(F.min("_source_sha256").alias("a"), F.max("_source_sha256").alias("b"))
-    shared = rows.join(files.where("a <> b").select("_hash"), "_hash", "left_semi").dropDuplicates(["_source_sha256", "_source_row"])
+    # Hashes that repeat find the few candidates, so that only these rows are shuffled whole.
+    repeated = rows.groupBy("_hash").count().where("count > 1").select("_hash")
+    candidates = rows.join(bounded_broadcast(repeated), "_hash", "left_semi")
+    shared = keep(candidates.dropDuplicates(["_source_sha256", "_source_row"]))
     first = shared.groupBy("_hash", *columns).agg(F.min(F.struct("_ingested_at", "_source_sha256", "_source_file")).alias("first"))
     same = reduce(Column.__and__, (F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in columns), F.col("r._hash") == F.col("f._hash"))
     again = shared.alias("r").join(first.alias("f"), same).where("r._source_sha256 <> f.first._source_sha256")

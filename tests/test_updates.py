@@ -111,3 +111,15 @@ def test_only_rows_of_later_files_count_as_resent(spark):
     assert sorted(tuple(r)[1:] for r in found) == [
         (day(1), "a.csv", "b.csv", Decimal("10.00")), (day(1), "a.csv", "c.csv", Decimal("10.00")), (day(3), "c.csv", "d.csv", Decimal("1.00"))
     ]
+
+
+def test_search_for_resent_rows_shuffles_only_repeated_ones_whole(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = resent_transactions(spark.createDataFrame([*OLDER, row(2, "20.01", 9, "b", fraud="1")], RAW_SCHEMA))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [r["resent_file"] for r in found.collect()] == ["b.csv"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The rows are matched with the repeated hashes where they are, and kept for both sides of the last join.
+    assert "InMemoryTableScan" in plan and "BroadcastHashJoin" in plan and "LeftSemi" in plan
