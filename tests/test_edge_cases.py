@@ -322,3 +322,14 @@ def test_streamed_hashes_equal_inline_hashes(spark):
         assert inline[name]["source_sha256"] == streamed[name]["source_sha256"] == expected
         assert inline[name]["bytes"] == streamed[name]["bytes"] == len(text)
         assert inline[name]["header"] == streamed[name]["header"]
+
+
+def test_files_too_large_to_hold_are_hashed_in_blocks(spark, tmp_path):
+    import hashlib
+
+    size = (64 << 20) + 1
+    with open(tmp_path / "large.csv", "wb") as f:
+        f.truncate(size)
+    prints = txn_ingest.file_fingerprints(spark, str(tmp_path))
+    assert "MapInPandas" in prints._jdf.queryExecution().executedPlan().toString()
+    assert [(r["bytes"], r["source_sha256"]) for r in prints.collect()] == [(size, hashlib.sha256(bytes(size)).hexdigest())]
