@@ -33,6 +33,9 @@ RAW_SCHEMA = (
     + ", _source_row bigint, _source_file string, _source_sha256 string, _ingested_at timestamp"
 )
 
+# Size of the export files that one micro-batch lands (a larger file is a batch of its own).
+BYTES_PER_BATCH = 2 << 30
+
 
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -44,15 +47,19 @@ def start_transaction_ingest(
     bronze_path: str,
     manifest_path: str,
     checkpoint: str,
-    files_per_batch: int = 100,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Land new export files as they arrive, exactly once per file content."""
+    """Land new export files as they arrive, exactly once per file content.
+
+    Every micro-batch has a fixed cost, so waiting files are taken by size, not
+    by number: many small files then need no more batches than a few large ones.
+    """
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .load(landing)
         .select("path")
     )

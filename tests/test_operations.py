@@ -137,3 +137,21 @@ def test_streaming_landing_counts_an_empty_file(spark):
     q.awaitTermination()
     manifests = {r["source_file"]: r["total_rows"] for r in txn_ingest.read_manifests(spark, folder + "/manifests").collect()}
     assert manifests == {"a.csv": 1, "empty.csv": 0}
+
+
+def test_many_small_files_land_in_one_batch_without_listing_the_table(spark, tmp_path, monkeypatch):
+    from ledgerlake import settings
+    from ledgerlake.sources import txn_ingest
+
+    (tmp_path / "in").mkdir()
+    for n in range(120):
+        row = f"{1 + 24 * (n % 2)},PAYMENT,{n}.0,C1,1.0,0.0,M1,0.0,0.0,0,0"
+        (tmp_path / "in" / f"{n}.csv").write_text(",".join(settings.SOURCE_COLUMNS) + f"\n{row}\n")
+    folder = str(tmp_path)
+    with monkeypatch.context() as patched:
+        patched.setattr(txn_ingest, "read_bronze", None)
+        pipelines.start_transaction_ingest(spark, folder + "/in", folder + "/bronze", folder + "/manifests", folder + "/ckpt").awaitTermination()
+    assert [f.name for f in (tmp_path / "ckpt" / "commits").iterdir() if not f.name.startswith(".")] == ["0"]
+    found = {r["source_file"]: r["partitions"] for r in txn_ingest.read_manifests(spark, folder + "/manifests").collect()}
+    assert found == {f"{n}.csv": {f"2025-01-0{1 + n % 2}": 1} for n in range(120)}
+    assert txn_ingest.read_bronze(spark, folder + "/bronze").count() == 120
